@@ -171,3 +171,29 @@ def mean_rating(c: str | Column) -> Column:
 def mean_whole(c: str | Column) -> Column:
     """Mean of integers, rounded half up to 4 places, as a double; nulls are ignored."""
     return F.avg(col_of(c).cast("decimal(20,0)")).cast("double")
+
+
+def na_text(c: str | Column) -> Column:
+    """Display text: null or empty becomes 'N/A'."""
+    c = col_of(c)
+    return F.when(c.isNull() | (c == ""), F.lit("N/A")).otherwise(c)
+
+
+def fixed_decimals(c: str | Column, places: int) -> Column:
+    """A number as text with exactly ``places`` digits after the point; null stays null."""
+    return F.format_string(f"%.{places}f", col_of(c))
+
+
+def name_or_key(name: str | Column, key: str | Column) -> Column:
+    """A display name, falling back to the key when the name is empty or null."""
+    name = col_of(name)
+    return F.when(name.isNull() | (name == ""), col_of(key)).otherwise(name)
+
+
+def episode_label(series_title: str | Column, season: str | Column,
+                  episode: str | Column) -> Column:
+    """'<series> S01E02'; a null season or episode leaves out its letter and digits."""
+    return F.concat(
+        F.coalesce(col_of(series_title), F.lit("")), F.lit(" "),
+        two_digit_code("S", season), two_digit_code("E", episode),
+    )

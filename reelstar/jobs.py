@@ -11,9 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.functions.columns import (
+    episode_label,
+    fixed_decimals,
+    na_text,
+    name_or_key,
+    rating_bin,
+)
+from reelstar.operators import graph, pivots, sketches
 from reelstar.operators.filters import Condition, ReportFilters
 from reelstar.operators.ranking import with_position
-from reelstar.plans import reports
+from reelstar.plans import model, quality, refresh, reports
 from reelstar.plans.warehouse import (
     WarehouseBuild,
     build_inferred_members,
@@ -21,9 +29,16 @@ from reelstar.plans.warehouse import (
     named_people,
     referenced_keys,
 )
-from reelstar.functions.columns import rating_bin
+from reelstar.session import scratch_path
 from reelstar.sources.feeds import read_feed_tables
 from reelstar.sources.ratings import parse_rating_lines, rejected_lines
+from reelstar.sources.sinks import write_json_lines
+from reelstar.streaming.ratings import (
+    genre_totals_result,
+    latest_ratings_result,
+    run_rating_stream,
+    wait_all,
+)
 
 
 def warehouse(spark: SparkSession, feeds_dir: str) -> WarehouseBuild:
@@ -303,3 +318,161 @@ def tv_episode_by_decade(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def tv_series_season_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reports.tv_series_season_totals(warehouse(spark, feeds_dir))
+
+
+# ------------------------------------------------------------- data quality
+
+
+def null_token_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.null_token_profile(read_feed_tables(spark, feeds_dir))
+
+
+def bad_value_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.bad_value_counts(read_feed_tables(spark, feeds_dir))
+
+
+def key_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.key_audit(warehouse(spark, feeds_dir))
+
+
+def foreign_key_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.foreign_key_audit(warehouse(spark, feeds_dir))
+
+
+# -------------------------------------------------------- pivots and display
+
+
+def contingency_crosstab(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    cells = reports.genre_rating_association(warehouse(spark, feeds_dir), time_granularity="era")
+    return pivots.contingency_crosstab(cells)
+
+
+def runtime_pivot(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return pivots.runtime_pivot(reports.runtime_trends(warehouse(spark, feeds_dir), "decade"))
+
+
+def votes_pivot(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    ranked = reports.genre_engagement(warehouse(spark, feeds_dir), time_granularity="decade")
+    return pivots.votes_pivot(ranked)
+
+
+def display_format(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    top = person_performance(spark, feeds_dir)
+    return top.select(
+        "nconst",
+        na_text(name_or_key("primaryName", "nconst")).alias("display_name"),
+        na_text(fixed_decimals("avg_rating", 2)).alias("rating_text"),
+        na_text(F.col("total_titles").cast("string")).alias("titles_text"),
+    )
+
+
+def episode_labels(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    top = tv_episode_engagement(spark, feeds_dir)
+    return top.select("episodeTconst",
+                      episode_label("series_title", "seasonNumber", "episodeNumber").alias("label"))
+
+
+def json_export(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Genre engagement written as JSON lines, read back as one JSON text per row."""
+    out = scratch_path(spark, "json_export")
+    write_json_lines(genre_engagement(spark, feeds_dir), out)
+    return spark.read.text(out).select(F.col("value").alias("json"))
+
+
+# ------------------------------------------------------------ refresh jobs
+
+
+def _refresh_root(spark: SparkSession, name: str) -> str:
+    return scratch_path(spark, name)
+
+
+def full_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Build, write, audit and publish the warehouse; rows written per table."""
+    root = _refresh_root(spark, "warehouse")
+    result = refresh.refresh(spark, read_feed_tables(spark, feeds_dir), root)
+    return refresh.load_summary(spark, root, result.run)
+
+
+def test_mode_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A trial refresh from the first 10,000 rows of each feed; rows written per table."""
+    root = _refresh_root(spark, "trial_warehouse")
+    result = refresh.trial_refresh(spark, read_feed_tables(spark, feeds_dir), root)
+    return refresh.load_summary(spark, root, result.run)
+
+
+def refresh_then_reports(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    root = _refresh_root(spark, "scheduled_warehouse")
+    return refresh.refresh_then_reports(spark, read_feed_tables(spark, feeds_dir), root)
+
+
+# ---------------------------------------------------------------- streaming
+
+# Files of the feeds folder that carry ratings lines.
+RATING_LINE_FILES = "rating_lines*.parquet"
+
+
+def rating_stream_latest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stream the ratings lines and keep the latest rating per title."""
+    root = scratch_path(spark, "rating_stream")
+    wait_all(run_rating_stream(spark, feeds_dir, root, file_pattern=RATING_LINE_FILES))
+    return latest_ratings_result(spark, root)
+
+
+def streaming_genre_votes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per-genre vote totals maintained from the ratings stream, corrections replacing."""
+    root = scratch_path(spark, "genre_vote_stream")
+    feeds = read_feed_tables(spark, feeds_dir)
+    wait_all(run_rating_stream(spark, feeds_dir, root, title_basics=feeds.title_basics,
+                               file_pattern=RATING_LINE_FILES))
+    return genre_totals_result(spark, root)
+
+
+# ------------------------------------------------------------ approximate
+
+
+def approx_people_per_genre(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    wh = warehouse(spark, feeds_dir)
+    pairs = wh.bridge_title_person.select("tconst", "nconst").join(wh.title_genres, "tconst")
+    est = sketches.approx_distinct_per_group(pairs, "genreName", "nconst")
+    return est.select("genreName", F.col("approx_distinct").alias("approx_people"))
+
+
+def approx_rating_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    wh = warehouse(spark, feeds_dir)
+    rows = wh.fact_title_performance.select("tconst", "averageRating").join(wh.title_genres, "tconst")
+    return sketches.approx_quantiles(rows, "genreName", "averageRating", [0.5, 0.9], ["p50", "p90"])
+
+
+def approx_top_credited_people(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    credits = warehouse(spark, feeds_dir).bridge_title_person
+    top = sketches.top_counts(credits, "nconst", 20)
+    return top.select("nconst", F.col("count").cast("double").alias("approx_credits"))
+
+
+# ------------------------------------------------------------------- graph
+
+# The catalogue's long-running talk-show host, the hub of the co-credit graph.
+TALK_SHOW_HOST = "nm4999990001"
+
+
+def person_collaboration_components(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return graph.connected_components(warehouse(spark, feeds_dir).bridge_title_person)
+
+
+def degrees_from_host(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return graph.hop_distances(warehouse(spark, feeds_dir).bridge_title_person, TALK_SHOW_HOST)
+
+
+# ------------------------------------------------------------------- model
+
+
+def rating_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Train the rating model, save it and the held-out predictions; report the errors."""
+    root = scratch_path(spark, "rating_model")
+    data = model.examples(warehouse(spark, feeds_dir)).checkpoint(eager=True)
+    fitted = model.train(data)
+    fitted.write().overwrite().save(f"{root}/model")
+    report, predictions = model.evaluate(fitted, data)
+    predictions.write.mode("overwrite").parquet(f"{root}/predictions")
+    report.write.mode("overwrite").parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report").select("split", "examples", "rmse", "baseline_rmse")

@@ -2,19 +2,31 @@
 
 Features use only the title type, its genres, runtime and start year (never votes
 or the rating). Training and scoring are Spark ML pipeline stages, so feature
-encoding and the gradient-boosted trees are distributed like any other job.
+encoding and fitting are distributed like any other job. The model is a
+regularised linear regression whose penalty is chosen by k-fold cross-validation
+on the training titles only; with weak features the chosen penalty shrinks the
+predictions toward the training mean instead of fitting noise.
 Held-out titles are those whose key digits, read as a number, are divisible by 5.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import (
+    CountVectorizer,
+    OneHotEncoder,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+)
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = ["type_index", "genre_vector", "runtime", "runtime_known", "year"]
+FEATURES = ["type_vector", "genre_vector", "runtime", "runtime_known", "year"]
+PENALTIES = [0.001, 0.01, 0.1, 1.0, 10.0]
 
 
 def examples(wh) -> DataFrame:
@@ -39,18 +51,28 @@ def examples(wh) -> DataFrame:
     )
 
 
-def pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 7) -> Pipeline:
-    return Pipeline(stages=[
+def pipeline() -> tuple[Pipeline, LinearRegression]:
+    regression = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0)
+    stages = [
         StringIndexer(inputCol="titleType", outputCol="type_index", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["type_index"], outputCols=["type_vector"], handleInvalid="keep"),
         CountVectorizer(inputCol="genres", outputCol="genre_vector", binary=True, minDF=1.0),
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter,
-                     maxDepth=max_depth, seed=seed, maxBins=64),
-    ])
+        VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        regression,
+    ]
+    return Pipeline(stages=stages), regression
 
 
-def train(data: DataFrame, **params) -> PipelineModel:
-    return pipeline(**params).fit(data.filter(F.col("split") == "train"))
+def train(data: DataFrame, folds: int = 3, seed: int = 7) -> PipelineModel:
+    """Fit on the training split; the penalty is chosen by cross-validation within it."""
+    pipe, regression = pipeline()
+    grid = ParamGridBuilder().addGrid(regression.regParam, PENALTIES).build()
+    search = CrossValidator(
+        estimator=pipe, estimatorParamMaps=grid, numFolds=folds, seed=seed,
+        evaluator=RegressionEvaluator(labelCol="label", metricName="rmse"),
+    )
+    return search.fit(data.filter(F.col("split") == "train")).bestModel
 
 
 def evaluate(model: PipelineModel, data: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -88,10 +88,23 @@ def _genres(wh) -> DataFrame:
     return wh.title_genres
 
 
-def title_rows(wh, time_join: bool, genre_join: bool) -> DataFrame:
-    """Fact rows with their title attributes, optionally calendar labels and genres."""
-    titles = wh.dim_title.select("tconst", "primaryTitle", "titleType", "runtimeMinutes", "endYear")
-    rows = wh.fact_title_performance.join(titles, "tconst")
+def needs_title(filters: ReportFilters, group_by: list | None = None) -> bool:
+    """Whether a report's filters or grouping read title attributes."""
+    return bool(filters.title_type_list or filters.runtime_min or filters.runtime_max
+                or filters.where or group_by)
+
+
+def title_rows(wh, time_join: bool, genre_join: bool, with_title: bool = True) -> DataFrame:
+    """Fact rows with their title attributes, optionally calendar labels and genres.
+
+    Every fact title is a ``dim_title`` row by construction (both come from the same
+    title feed rows, and the foreign-key audit checks it), so the join with the
+    largest dimension can be left out when no title attribute is read.
+    """
+    rows = wh.fact_title_performance
+    if with_title:
+        titles = wh.dim_title.select("tconst", "primaryTitle", "titleType", "runtimeMinutes", "endYear")
+        rows = rows.join(titles, "tconst")
     if time_join:
         rows = rows.join(_time(wh), "timeKey")
     if genre_join:
@@ -133,7 +146,8 @@ def association_cells(wh, filters: ReportFilters = NO_FILTERS,
                       group_by: list | None = None) -> DataFrame:
     """Observed (genre, rating bin, period) counts; each (title, genre) pair is one observation."""
     g = check_granularity(time_granularity)
-    rows = _filtered(title_rows(wh, time_join=True, genre_join=True), filters)
+    rows = title_rows(wh, time_join=True, genre_join=True, with_title=needs_title(filters, group_by))
+    rows = _filtered(rows, filters)
     rows = rows.withColumn("rating_bin", rating_bin("averageRating")).withColumn(
         "time_period", period_column(g)
     ).withColumn("genre", F.col("genreName"))
@@ -239,7 +253,7 @@ def person_performance(wh, job_category: str, filters: ReportFilters = NO_FILTER
     join_time = group_by_time or filters.has_year_bound
 
     credits = wh.bridge_title_person.filter(text_eq("category", job_category)).select("tconst", "nconst")
-    rows = credits.join(title_rows(wh, join_time, join_genre), "tconst")
+    rows = credits.join(title_rows(wh, join_time, join_genre, needs_title(filters)), "tconst")
     if genre_filter and count_titles_once and not group_by_genre:
         matching = _genres(wh).filter(F.collate("genreName", "UNICODE_CI_AI").isin(*filters.genre_list))
         rows = rows.join(matching.select("tconst"), "tconst", "left_semi")
@@ -282,7 +296,8 @@ def genre_engagement(wh, filters: ReportFilters = NO_FILTERS,
     granularity: the top ``per_period`` per period, with ``rn``.
     """
     g = check_granularity(time_granularity)
-    rows = _filtered(title_rows(wh, time_join=True, genre_join=True), filters)
+    rows = title_rows(wh, time_join=True, genre_join=True, with_title=needs_title(filters, group_by))
+    rows = _filtered(rows, filters)
     if g is not None:
         rows = rows.withColumn("time_period", period_column(g))
     default = ["genreName"] + (["time_period"] if g is not None else [])
@@ -448,7 +463,7 @@ def genre_votes_rollup(wh, filters: ReportFilters = NO_FILTERS) -> DataFrame:
     One aggregate over (genre, year) feeds all three levels: each title has a single
     year, so distinct titles per year add up to decades and eras exactly.
     """
-    rows = _filtered(title_rows(wh, time_join=True, genre_join=True), filters)
+    rows = _filtered(title_rows(wh, True, True, with_title=needs_title(filters)), filters)
     per_year = rows.groupBy("genreName", "year", "decade", "era").agg(
         F.coalesce(F.sum("numVotes"), F.lit(0)).cast("bigint").alias("total_votes"),
         F.count_distinct("tconst").alias("title_count"),

@@ -40,3 +40,30 @@ def test_scans_read_only_needed_columns(spark, sf001):
     text = plan(jobs.genre_engagement(spark, sf001))
     assert "ReadSchema: struct<tconst:string,directors" not in text
     assert "title_principals" not in text
+
+
+def test_hot_series_join_is_split(spark, sf001):
+    """The long-running series holds about an eighth of all episodes; with thresholds
+    scaled down to the test data, adaptive execution splits its join partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = jobs.tv_series_season_totals(spark, sf001)
+        df.collect()
+        assert "skew=true" in plan(df)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -45,10 +45,26 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The null tokens as one SQL array literal; built once per process and shared by
+# every expression, so a feed with many columns costs one constant, not one per token.
+NULL_TOKEN_ARRAY_SQL = "array(" + ", ".join(_sql_string(t) for t in NULL_TOKENS) + ")"
+_token_array: list[Column] = []
+
+
+def null_token_array() -> Column:
+    if not _token_array:
+        _token_array.append(F.expr(NULL_TOKEN_ARRAY_SQL))
+    return _token_array[0]
+
+
 def is_missing(c: str | Column) -> Column:
     """True when a feed value is absent: SQL null or one of the null tokens."""
     c = col_of(c)
-    return c.isNull() | c.isin(NULL_TOKENS)
+    return c.isNull() | F.array_contains(null_token_array(), c)
 
 
 def present(c: str | Column) -> Column:

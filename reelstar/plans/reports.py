@@ -279,7 +279,7 @@ def person_performance(wh, job_category: str, filters: ReportFilters = NO_FILTER
         ranked = top_n_per_group(agg, groups, order, per_group)
     else:
         ranked = F.broadcast(top_k(agg, order, limit))
-    named = ranked.join(wh.dim_person, "nconst")
+    named = wh.with_names(ranked)
     cols = ["nconst", "primaryName", *groups, "avg_rating", "total_titles"]
     return named.select(*cols, *(["rn"] if groups else []))
 

@@ -56,6 +56,10 @@ class Warehouse:
     def items(self) -> list[tuple[str, DataFrame]]:
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
+    def with_names(self, people: DataFrame) -> DataFrame:
+        """``people`` (with an nconst column) joined to their dim_person names."""
+        return people.join(self.dim_person, "nconst")
+
     @property
     def title_genres(self) -> DataFrame:
         """(tconst, genreName) pairs: the genre bridge with names resolved."""
@@ -276,6 +280,17 @@ class WarehouseBuild:
     def bridge_title_genre(self) -> DataFrame:
         return build_bridge_title_genre(self.feeds.title_basics, self.dim_genre)
 
+    def with_names(self, people: DataFrame) -> DataFrame:
+        """``people`` (credited keys) with their dim_person names.
+
+        A credited key is either in the name feed or gets a placeholder name, so the
+        lookup needs only the name feed; the placeholder set is never computed.
+        """
+        named = named_people(self.feeds.name_basics)
+        return people.join(named, "nconst", "left").withColumn(
+            "primaryName", F.coalesce(F.col("primaryName"), placeholder_name("nconst"))
+        )
+
     @cached_property
     def title_genres(self) -> DataFrame:
         """(tconst, genreName) pairs straight from the title feed.

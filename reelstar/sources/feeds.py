@@ -14,6 +14,7 @@ from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelstar.schemas import FEED_COLUMNS
 
@@ -46,18 +47,24 @@ class Feeds:
         return replace(self, **{name: fn(name, df) for name, df in self.items()})
 
 
-def _select_text(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c).cast("string").alias(c) if c != "line_no" else F.col(c).cast("bigint")
-                       for c in columns])
+def feed_schema(name: str) -> StructType:
+    """Every feed column is text, except the line number of the ratings lines."""
+    return StructType([
+        StructField(c, LongType() if c == "line_no" else StringType()) for c in FEED_COLUMNS[name]
+    ])
 
 
 def read_feed_tables(spark: SparkSession, folder: str) -> Feeds:
-    """Feeds stored as Parquet tables ``<folder>/<feed>.parquet``."""
-    frames = {}
-    for name, columns in FEED_COLUMNS.items():
-        df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-        frames[name] = _select_text(df, columns)
-    return Feeds(**frames)
+    """Feeds stored as Parquet tables ``<folder>/<feed>.parquet``.
+
+    The declared schema selects the columns by name, so no file footer is read to
+    plan the scan and columns beyond the used ones are never read.
+    """
+    base = folder.rstrip("/")
+    return Feeds(**{
+        name: spark.read.schema(feed_schema(name)).parquet(f"{base}/{name}.parquet")
+        for name in FEED_COLUMNS
+    })
 
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:

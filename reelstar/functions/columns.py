@@ -197,7 +197,8 @@ def na_text(c: str | Column) -> Column:
 
 def fixed_decimals(c: str | Column, places: int) -> Column:
     """A number as text with exactly ``places`` digits after the point; null stays null."""
-    return F.format_string(f"%.{places}f", col_of(c))
+    c = col_of(c)
+    return F.when(c.isNotNull(), F.format_string(f"%.{places}f", c))
 
 
 def name_or_key(name: str | Column, key: str | Column) -> Column:
@@ -213,3 +214,20 @@ def episode_label(series_title: str | Column, season: str | Column,
         F.coalesce(col_of(series_title), F.lit("")), F.lit(" "),
         two_digit_code("S", season), two_digit_code("E", episode),
     )
+
+
+def grouped_thousands(c: str | Column) -> Column:
+    """A count as text with thousands separators (1234567 -> '1,234,567')."""
+    return F.format_number(col_of(c).cast("double"), 0)
+
+
+def display_value(c: str | Column, kind: str) -> Column:
+    """Report values as display text: ratings to 2 places, runtimes to 1 place,
+    votes and counts with thousands separators; null or empty shows 'N/A'."""
+    formats = {
+        "rating": lambda x: fixed_decimals(x, 2),
+        "runtime": lambda x: fixed_decimals(x, 1),
+        "count": grouped_thousands,
+        "text": lambda x: col_of(x).cast("string"),
+    }
+    return na_text(formats[kind](c))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -68,10 +68,10 @@ def read_feed_tables(spark: SparkSession, folder: str) -> Feeds:
 
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """A tab-separated feed with a header line; quotes are ordinary characters.
+    """A tab-separated file read with Spark's CSV reader; quotes are ordinary characters.
 
-    Every column is read as text; null tokens are resolved later so that the raw
-    values stay visible to the profiling jobs.
+    Lines with extra fields are truncated by this reader; :func:`read_tsv_strict`
+    rejects them instead.
     """
     return (
         spark.read.option("sep", "\t").option("header", True).option("quote", "")
@@ -80,26 +80,57 @@ def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).select(
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+
+
 def read_lines_numbered(spark: SparkSession, path: str) -> DataFrame:
     """Raw text lines with their file name and 1-based line number.
 
-    Gzip files are not splittable, so each file is read by one task in order and
-    the position within the task is the line position within the file.
+    Compressed files are not splittable, so each file is read by one task in order
+    and ``monotonically_increasing_id`` counts up within it; a line's number is its
+    id minus the file's first id. Only one row per file is aggregated and broadcast,
+    so the lines themselves are never shuffled.
     """
-    raw = spark.read.text(path).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("_pos"),
+    raw = _raw_lines(spark, path)
+    starts = raw.groupBy("file_name").agg(F.min("_pos").alias("_start"))
+    return raw.join(F.broadcast(starts), "file_name").select(
+        "file_name", (F.col("_pos") - F.col("_start") + 1).alias("line_no"), "line"
+    )
+
+
+def read_tsv_strict(spark: SparkSession, path: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejected): a tab-separated feed with columns selected by header name.
+
+    Each file's header line is found by its first field (the key column's name,
+    which no data line carries) and joined back by file name, one row per file.
+    A line with more fields than its header is rejected with its field count; a
+    shorter line keeps its present fields and reads the rest as null.
+    """
+    raw = _raw_lines(spark, path).withColumn("_f", F.split("line", "\t", -1))
+    is_header = F.get(F.col("_f"), 0) == F.lit(columns[0])
+    headers = raw.filter(is_header).groupBy("file_name").agg(F.first("_f").alias("_h"))
+    body = raw.filter(~is_header).join(F.broadcast(headers), "file_name")
+    counted = body.withColumn("field_count", F.size("_f")).withColumn("_width", F.size("_h"))
+    rows = counted.filter(F.col("field_count") <= F.col("_width")).select(*[
+        F.get(F.col("_f"), F.array_position(F.col("_h"), c).cast("int") - 1).alias(c) for c in columns
+    ])
+    rejected = counted.filter(F.col("field_count") > F.col("_width")).select(
+        "file_name", "line", F.col("field_count").cast("int").alias("field_count")
     )
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    return rows, rejected
 
 
 def read_tsv_feeds(spark: SparkSession, folder: str) -> Feeds:
     """Feeds stored as the gzip tab-separated dump files.
 
-    The ratings feed is kept as numbered raw lines so that over-long lines can be
-    quarantined rather than silently reshaped by the CSV reader.
+    Columns are selected by header name and over-long lines are left out (see
+    :func:`rejected_tsv_lines`); the ratings feed is kept as numbered raw lines so
+    that its corrections and quarantine work line by line.
     """
     base = folder.rstrip("/")
     frames = {}
@@ -107,15 +138,26 @@ def read_tsv_feeds(spark: SparkSession, folder: str) -> Feeds:
         path = f"{base}/{TSV_FILES[name]}"
         if name == "rating_lines":
             frames[name] = read_lines_numbered(spark, path)
-            continue
-        df = read_tsv(spark, path)
-        missing = [c for c in columns if c not in df.columns]
-        frames[name] = df.select(
-            *[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns]
-        ) if missing else df.select(*columns)
+        else:
+            frames[name] = read_tsv_strict(spark, path, columns)[0]
     return Feeds(**frames)
 
 
+def rejected_tsv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Over-long lines of the five column feeds: feed, file_name, line, field_count."""
+    base = folder.rstrip("/")
+    parts = []
+    for name, columns in FEED_COLUMNS.items():
+        if name == "rating_lines":
+            continue
+        rejected = read_tsv_strict(spark, f"{base}/{TSV_FILES[name]}", columns)[1]
+        parts.append(rejected.select(F.lit(name).alias("feed"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # Sort keys that make "the first n rows" of a feed well defined.
 FEED_ORDER = {
     "title_basics": ["tconst"],

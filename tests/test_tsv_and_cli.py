@@ -48,3 +48,23 @@ def test_command_line(spark, scratch, capsys):
     rows = [tuple(r) for r in spark.read.json(f"{scratch}/out").select(
         "genreName", "total_votes").collect()]
     assert sorted(rows) == [("Action", 100), ("Drama", 400)]
+
+
+def test_over_long_and_short_lines(spark, scratch):
+    from reelstar.sources.feeds import read_tsv_strict
+
+    folder = f"{scratch}/strict"
+    os.makedirs(folder)
+    # Invented lines: one with an extra field, one short, columns in a shuffled header order.
+    text = "\n".join([
+        "tconst\tparentTconst\tepisodeNumber\tseasonNumber",
+        "tt1\ttt9\t3\t1",
+        "tt2\ttt9\t4\t1\textra",
+        "tt3\ttt9",
+    ]) + "\n"
+    with gzip.open(f"{folder}/e.tsv.gz", "wt", encoding="utf-8") as fh:
+        fh.write(text)
+    rows, rejected = read_tsv_strict(spark, f"{folder}/e.tsv.gz", COLUMNS["title_episode"])
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got == [("tt1", "tt9", "1", "3"), ("tt3", "tt9", None, None)]
+    assert [(r["line"], r["field_count"]) for r in rejected.collect()] == [("tt2\ttt9\t4\t1\textra", 5)]

@@ -61,32 +61,69 @@ def latest_per_title(lines: DataFrame) -> DataFrame:
     )
 
 
+def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Parquet folders partitioned by ``batch``, or None when none exist yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
+                or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("file_name", "line_no", "averageRating", "numVotes"))
+    return rows.groupBy("tconst").agg(newest.alias("r")).select(
+        "tconst", "r.averageRating", "r.numVotes", "r.file_name", "r.line_no"
+    )
+
+
 @dataclass(frozen=True)
 class LatestRatingsTable:
-    """Merge-on-read table of the latest rating per title."""
+    """Merge-on-read table of the latest rating per title.
+
+    Each batch appends its updated titles as one change folder. Every
+    ``compact_every`` batches the table is compacted into a snapshot, so a read
+    touches the newest snapshot and at most ``compact_every`` change folders
+    instead of the stream's whole history.
+    """
 
     root: str
+    compact_every: int = 10
 
     def _changes(self, epoch: int) -> str:
         return f"{self.root}/changes/batch={epoch:012d}"
 
+    def _snapshot(self, epoch: int) -> str:
+        return f"{self.root}/snapshots/batch={epoch:012d}"
+
     def write_changes(self, rows: DataFrame, epoch: int) -> None:
         rows.select(*LATEST_COLUMNS).write.mode("overwrite").parquet(self._changes(epoch))
+        if self.compact_every and epoch % self.compact_every == self.compact_every - 1:
+            session = rows.sparkSession
+            self.read(session, before_batch=epoch + 1).write.mode("overwrite").parquet(
+                self._snapshot(epoch)
+            )
 
     def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        try:
-            changes = spark.read.parquet(f"{self.root}/changes")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
-                    or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return _empty_latest(spark)
-            raise
+        changes = _read_batches(spark, f"{self.root}/changes")
+        if changes is None:
+            return _empty_latest(spark)
         if before_batch is not None:
             changes = changes.filter(F.col("batch") < before_batch)
-        newest = F.max(F.struct("file_name", "line_no", "averageRating", "numVotes"))
-        return changes.groupBy("tconst").agg(newest.alias("r")).select(
-            "tconst", "r.averageRating", "r.numVotes", "r.file_name", "r.line_no"
-        )
+        snapshots = _read_batches(spark, f"{self.root}/snapshots")
+        if snapshots is not None:
+            if before_batch is not None:
+                snapshots = snapshots.filter(F.col("batch") < before_batch)
+            # One number: the newest snapshot usable for this read.
+            base = snapshots.agg(F.max("batch")).first()[0]
+            if base is not None:
+                rows = snapshots.filter(F.col("batch") == base).select(*LATEST_COLUMNS).unionByName(
+                    changes.filter(F.col("batch") > base).select(*LATEST_COLUMNS)
+                )
+                return _newest(rows)
+        return _newest(changes.select(*LATEST_COLUMNS))
 
 
 def _empty_latest(spark: SparkSession) -> DataFrame:
@@ -108,13 +145,9 @@ class GenreTotalsTable:
         return f"{self.root}/totals/batch={epoch:012d}"
 
     def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        try:
-            snaps = spark.read.parquet(f"{self.root}/totals")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
-                    or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return spark.createDataFrame([], TOTALS_SCHEMA)
-            raise
+        snaps = _read_batches(spark, f"{self.root}/totals")
+        if snaps is None:
+            return spark.createDataFrame([], TOTALS_SCHEMA)
         if before_batch is not None:
             snaps = snaps.filter(F.col("batch") < before_batch)
         last = snaps.agg(F.max("batch").alias("batch"))
@@ -162,7 +195,8 @@ def run_rating_stream(spark: SparkSession, source: str, root: str,
                       title_basics: DataFrame | None = None,
                       files_per_batch: int | None = None,
                       available_now: bool = True,
-                      file_pattern: str | None = None) -> list[StreamingQuery]:
+                      file_pattern: str | None = None,
+                      compact_every: int = 10) -> list[StreamingQuery]:
     """Start the latest-rating and quarantine queries; with ``title_basics``, also genre totals.
 
     Output lives under ``root``: ``latest`` (merge-on-read table), ``quarantine``,
@@ -170,7 +204,7 @@ def run_rating_stream(spark: SparkSession, source: str, root: str,
     process everything present and stop.
     """
     lines = line_stream(spark, source, files_per_batch, file_pattern)
-    table = LatestRatingsTable(f"{root}/latest")
+    table = LatestRatingsTable(f"{root}/latest", compact_every)
     totals = GenreTotalsTable(f"{root}/genre_totals") if title_basics is not None else None
     if title_basics is not None:
         eligible = title_start_years(title_basics).select("tconst")

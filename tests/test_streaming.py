@@ -45,7 +45,9 @@ def test_many_batches_equal_batch_build(spark, sf001, scratch, batch_latest):
     split_lines(sf001, src, 5)
     root = f"{scratch}/out"
     feeds = read_feed_tables(spark, sf001)
-    wait_all(run_rating_stream(spark, src, root, title_basics=feeds.title_basics, files_per_batch=1))
+    wait_all(run_rating_stream(spark, src, root, title_basics=feeds.title_basics, files_per_batch=1,
+                               compact_every=2))
+    assert os.path.isdir(f"{root}/latest/snapshots")
     assert multiset(latest_ratings_result(spark, root).collect()) == batch_latest
     expected = multiset(jobs.streaming_genre_votes(spark, sf001).collect())
     assert multiset(genre_totals_result(spark, root).collect()) == expected

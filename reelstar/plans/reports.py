@@ -19,7 +19,7 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.functions.columns import mean_rating, mean_whole, rating_bin, text_eq
+from reelstar.functions.columns import mean_rating, mean_whole, rating_bin
 from reelstar.operators.filters import (
     NO_FILTERS,
     FilterColumns,
@@ -252,7 +252,7 @@ def person_performance(wh, job_category: str, filters: ReportFilters = NO_FILTER
     join_genre = group_by_genre or (genre_filter and not count_titles_once)
     join_time = group_by_time or filters.has_year_bound
 
-    credits = wh.bridge_title_person.filter(text_eq("category", job_category)).select("tconst", "nconst")
+    credits = wh.credits_in_category(job_category).select("tconst", "nconst")
     rows = credits.join(title_rows(wh, join_time, join_genre, needs_title(filters)), "tconst")
     if genre_filter and count_titles_once and not group_by_genre:
         matching = _genres(wh).filter(F.collate("genreName", "UNICODE_CI_AI").isin(*filters.genre_list))

@@ -25,6 +25,7 @@ from reelstar.functions.columns import (
     list_tokens,
     placeholder_name,
     present,
+    text_eq,
     to_int,
 )
 from reelstar.operators.keys import anti_join, broadcast_if_small, dense_keys, semi_join
@@ -60,6 +61,17 @@ class Warehouse:
         """``people`` (with an nconst column) joined to their dim_person names."""
         return people.join(self.dim_person, "nconst")
 
+    def credits_in_category(self, category: str) -> DataFrame:
+        """Credits whose category equals ``category`` ignoring case and accents.
+
+        The written bridge is partitioned by category, so the matching stored
+        spellings (a handful of partition values) are resolved first and the scan
+        reads only their partitions.
+        """
+        stored = self.bridge_title_person.select("category").distinct().filter(text_eq("category", category))
+        spellings = [r[0] for r in stored.collect()]
+        return self.bridge_title_person.filter(F.col("category").isin(spellings))
+
     @property
     def title_genres(self) -> DataFrame:
         """(tconst, genreName) pairs: the genre bridge with names resolved."""
@@ -291,6 +303,10 @@ class WarehouseBuild:
             "primaryName", F.coalesce(F.col("primaryName"), placeholder_name("nconst"))
         )
 
+    def credits_in_category(self, category: str) -> DataFrame:
+        """Credits whose category equals ``category`` ignoring case and accents."""
+        return self.bridge_title_person.filter(text_eq("category", category))
+
     @cached_property
     def title_genres(self) -> DataFrame:
         """(tconst, genreName) pairs straight from the title feed.

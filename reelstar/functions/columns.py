@@ -94,14 +94,21 @@ def strip_ws(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), STRIP_PATTERN, "")
 
 
+# A list separator: a comma with any white space around it.
+SEPARATOR_PATTERN = f"{WHITESPACE_CLASS}*,{WHITESPACE_CLASS}*"
+
+
 def list_tokens(c: str | Column) -> Column:
     """Comma list to an array of distinct, stripped, non-empty tokens.
 
-    A missing list gives null, so ``explode`` yields no rows for it.
+    Stripping the list's ends and splitting on a comma with its surrounding white
+    space strips every token, with built-in functions only (no per-element lambda),
+    so the whole expression is code-generated. A missing list gives null, so
+    ``explode`` yields no rows for it.
     """
     c = present(c)
-    tokens = F.transform(F.split(c, ",", -1), strip_ws)
-    return F.array_distinct(F.filter(tokens, lambda t: t != F.lit("")))
+    tokens = F.split(strip_ws(c), SEPARATOR_PATTERN, -1)
+    return F.array_distinct(F.array_remove(tokens, ""))
 
 
 def fill_truncate(c: str | Column, default: str, max_chars: int) -> Column:

@@ -26,9 +26,11 @@ MARKER_SCHEMA = StructType([
 ])
 
 # Write layouts: partition columns and in-file sort keys. Sorting within files
-# tightens the min/max statistics that let later filters skip row groups.
+# tightens the min/max statistics that let later filters skip row groups; a
+# partitioned table's sort starts with its partition columns, which is the order
+# the partitioned writer needs, so the data is sorted once.
 LAYOUTS = {
-    "bridge_title_person": {"partition_by": ["category"], "sort_by": ["tconst"]},
+    "bridge_title_person": {"partition_by": ["category"], "sort_by": ["category", "tconst"]},
     "fact_title_performance": {"sort_by": ["timeKey", "tconst"]},
     "dim_title": {"sort_by": ["tconst"]},
     "dim_person": {"sort_by": ["nconst"]},

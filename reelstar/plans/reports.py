@@ -138,6 +138,33 @@ def _group_keys(rows: DataFrame, group_by: list | None, default: list[str],
     return cols, names
 
 
+def _split_group_by(group_by: list | None) -> tuple[bool, str | None, list]:
+    """(groups by genre, calendar level or None, other caller keys) of a key list."""
+    if not group_by:
+        return False, None, []
+    genre, level, extra = False, None, []
+    for g in group_by:
+        name = g.split(".", 1)[-1] if isinstance(g, str) else None
+        if name == "genreName":
+            genre = True
+        elif name in GRANULARITIES:
+            level = level or name
+        elif name not in ("nconst", "primaryName", "parentTconst", "series_id", "series_title",
+                          "episodeTconst"):
+            extra.append(g)
+    return genre, level, extra
+
+
+def _with_extra_keys(rows: DataFrame, extra: list, aliases: dict | None = None) -> tuple[DataFrame, list[str]]:
+    """Add a caller's extra grouping keys as named columns."""
+    if not extra:
+        return rows, []
+    cols, names = _group_keys(rows, extra, [], aliases)
+    for c, n in zip(cols, names):
+        rows = rows.withColumn(n, c)
+    return rows, names
+
+
 # -------------------------------------------------- R1: genre x rating bin
 
 
@@ -239,12 +266,10 @@ def person_performance(wh, job_category: str, filters: ReportFilters = NO_FILTER
     """
     if not job_category:
         raise ValueError("job_category is required")
-    if group_by:
-        names = [g.split(".", 1)[-1] for g in group_by if isinstance(g, str)]
-        group_by_genre = group_by_genre or "genreName" in names
-        time_fields = [n for n in names if n in GRANULARITIES]
-        if time_fields:
-            group_by_time, time_granularity = True, time_fields[0]
+    by_genre, level, extra = _split_group_by(group_by)
+    group_by_genre = group_by_genre or by_genre
+    if level:
+        group_by_time, time_granularity = True, level
     g = check_granularity(time_granularity) if group_by_time else None
     if group_by_time and g is None:
         raise ValueError("time_granularity is required when grouping by time")
@@ -253,7 +278,7 @@ def person_performance(wh, job_category: str, filters: ReportFilters = NO_FILTER
     join_time = group_by_time or filters.has_year_bound
 
     credits = wh.credits_in_category(job_category).select("tconst", "nconst")
-    rows = credits.join(title_rows(wh, join_time, join_genre, needs_title(filters)), "tconst")
+    rows = credits.join(title_rows(wh, join_time, join_genre, needs_title(filters, extra)), "tconst")
     if genre_filter and count_titles_once and not group_by_genre:
         matching = _genres(wh).filter(F.collate("genreName", "UNICODE_CI_AI").isin(*filters.genre_list))
         rows = rows.join(matching.select("tconst"), "tconst", "left_semi")
@@ -267,6 +292,8 @@ def person_performance(wh, job_category: str, filters: ReportFilters = NO_FILTER
     if g is not None:
         rows = rows.withColumn("time_period", period_column(g))
         keys.append("time_period")
+    rows, extra_names = _with_extra_keys(rows, extra)
+    keys += extra_names
     agg = rows.groupBy(*keys).agg(
         mean_rating("averageRating").alias("avg_rating"),
         F.count_distinct("tconst").alias("total_titles"),
@@ -376,12 +403,10 @@ def tv_engagement(wh, tv_level: str = "series", filters: ReportFilters = NO_FILT
     """
     if tv_level not in TV_LEVELS:
         raise ValueError(f"tv_level must be one of {TV_LEVELS}, not {tv_level!r}")
-    if group_by:
-        names = [g.split(".", 1)[-1] for g in group_by if isinstance(g, str)]
-        group_by_genre = group_by_genre or "genreName" in names
-        time_fields = [n for n in names if n in GRANULARITIES]
-        if time_fields:
-            group_by_time, time_granularity = True, time_fields[0]
+    by_genre, level, extra = _split_group_by(group_by)
+    group_by_genre = group_by_genre or by_genre
+    if level:
+        group_by_time, time_granularity = True, level
     g = check_granularity(time_granularity) if group_by_time else None
     if group_by_time and g is None:
         raise ValueError("time_granularity is required when grouping by time")
@@ -389,16 +414,18 @@ def tv_engagement(wh, tv_level: str = "series", filters: ReportFilters = NO_FILT
     join_time = group_by_time or filters.has_year_bound
     rows = episode_rows(wh, join_time, join_genre)
     cols = FilterColumns(title_type="series_titleType")
-    extra = [
+    tv_predicates = [
         series_name_predicate("series_title", series_name),
         (F.col("seasonNumber") == int(season_number)) if season_number else None,
         completion_predicate("series_endYear", completion_status),
     ]
-    rows = _filtered(rows, filters, extra, cols=cols, aliases=TV_ALIASES)
+    rows = _filtered(rows, filters, tv_predicates, cols=cols, aliases=TV_ALIASES)
     groups = (["genreName"] if group_by_genre else [])
     if g is not None:
         rows = rows.withColumn("time_period", period_column(g))
         groups.append("time_period")
+    rows, extra_names = _with_extra_keys(rows, extra, TV_ALIASES)
+    groups += [n for n in extra_names if n not in groups]
 
     if tv_level == "series":
         keys = [F.col("parentTconst").alias("series_id"), "series_title"]

@@ -8,6 +8,8 @@ the session's checkpoint folder.
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +43,23 @@ from reelstar.streaming.ratings import (
 )
 
 
+# Lazy warehouse builds by (session, feeds folder). A feeds folder is a complete
+# snapshot, so one session can share the DataFrame definitions (and the small
+# checkpointed genre numbering) between jobs; no table data is held in memory.
+_BUILDS: OrderedDict[tuple[int, str], WarehouseBuild] = OrderedDict()
+_MAX_BUILDS = 4
+
+
 def warehouse(spark: SparkSession, feeds_dir: str) -> WarehouseBuild:
-    return build_warehouse(spark, read_feed_tables(spark, feeds_dir))
+    key = (id(spark), feeds_dir.rstrip("/"))
+    build = _BUILDS.get(key)
+    if build is None or build.spark is not spark:
+        build = build_warehouse(spark, read_feed_tables(spark, feeds_dir))
+        _BUILDS[key] = build
+        while len(_BUILDS) > _MAX_BUILDS:
+            _BUILDS.popitem(last=False)
+    _BUILDS.move_to_end(key)
+    return build
 
 
 # ------------------------------------------------------------ warehouse tables

@@ -18,7 +18,6 @@ from typing import Any, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from reelstar.functions.columns import ci_ai, text_contains, text_in
 
@@ -210,6 +209,3 @@ def completion_predicate(column: str, status: str | None) -> Column | None:
         return F.col(column).isNull()
     return None
 
-
-def is_text_type(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, StringType)

@@ -34,7 +34,6 @@ from reelstar.operators.filters import (
 from reelstar.operators.ranking import top_k, top_n_per_group
 from reelstar.operators.stats import (
     chi_square_test,
-    contingency_margins,
     expected_residuals,
     margin_rows,
     top_contributions,
@@ -88,6 +87,22 @@ def _genres(wh) -> DataFrame:
     return wh.title_genres
 
 
+def mentioned_fields(filters: ReportFilters, group_by: list | None = None) -> set[str]:
+    """Bare column names that a caller's where conditions and grouping refer to."""
+    names = set()
+    for cond in filters.where:
+        field = cond.get("field") if isinstance(cond, dict) else cond.field
+        if isinstance(field, str):
+            names.add(field.split(".", 1)[-1])
+    for g in group_by or []:
+        if isinstance(g, str):
+            names.add(g.split(".", 1)[-1])
+    return names
+
+
+CALENDAR_FIELDS = {"year", "decade", "era", "timeKey"}
+
+
 def needs_title(filters: ReportFilters, group_by: list | None = None) -> bool:
     """Whether a report's filters or grouping read title attributes."""
     return bool(filters.title_type_list or filters.runtime_min or filters.runtime_max
@@ -231,7 +246,8 @@ def runtime_trends(wh, time_granularity: str, filters: ReportFilters = NO_FILTER
     then a title in two matching genres weighs twice in the means.
     """
     g = check_granularity(time_granularity, required=True)
-    rows = title_rows(wh, time_join=True, genre_join=filters.genres is not None)
+    genre_join = filters.genres is not None or "genreName" in mentioned_fields(filters)
+    rows = title_rows(wh, time_join=True, genre_join=genre_join)
     rows = _filtered(rows, filters, [F.col("runtimeMinutes").isNotNull()])
     return (
         rows.groupBy(period_column(g).alias("time_period"), "titleType")
@@ -274,8 +290,9 @@ def person_performance(wh, job_category: str, filters: ReportFilters = NO_FILTER
     if group_by_time and g is None:
         raise ValueError("time_granularity is required when grouping by time")
     genre_filter = bool(filters.genre_list)
-    join_genre = group_by_genre or (genre_filter and not count_titles_once)
-    join_time = group_by_time or filters.has_year_bound
+    fields = mentioned_fields(filters)
+    join_genre = group_by_genre or (genre_filter and not count_titles_once) or "genreName" in fields
+    join_time = group_by_time or filters.has_year_bound or bool(fields & CALENDAR_FIELDS)
 
     credits = wh.credits_in_category(job_category).select("tconst", "nconst")
     rows = credits.join(title_rows(wh, join_time, join_genre, needs_title(filters, extra)), "tconst")
@@ -410,8 +427,9 @@ def tv_engagement(wh, tv_level: str = "series", filters: ReportFilters = NO_FILT
     g = check_granularity(time_granularity) if group_by_time else None
     if group_by_time and g is None:
         raise ValueError("time_granularity is required when grouping by time")
-    join_genre = group_by_genre or bool(filters.genre_list)
-    join_time = group_by_time or filters.has_year_bound
+    fields = mentioned_fields(filters)
+    join_genre = group_by_genre or bool(filters.genre_list) or "genreName" in fields
+    join_time = group_by_time or filters.has_year_bound or bool(fields & CALENDAR_FIELDS)
     rows = episode_rows(wh, join_time, join_genre)
     cols = FilterColumns(title_type="series_titleType")
     tv_predicates = [

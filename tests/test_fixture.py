@@ -130,3 +130,13 @@ def test_caller_grouping_keys(wh):
     by_season = [(r["series_id"], r["seasonNumber"], r["total_votes"]) for r in
                  reports.tv_engagement(wh, "series", group_by=["de.seasonNumber"]).collect()]
     assert sorted(by_season, key=str) == sorted([("tt05", None, 60), ("tt05", 1, 40)], key=str)
+
+
+def test_where_field_adds_its_join(wh):
+    from reelstar.operators.filters import Condition
+
+    only_drama = ReportFilters(where=(Condition("dg.genreName", "=", "drama"),))
+    out = rows(reports.runtime_trends(wh, "decade", only_drama), "time_period", "titleType", "title_count")
+    assert out == [("1920s", "movie", 1), ("1930s", "movie", 1)]
+    by_era = ReportFilters(where=(Condition("dtm.era", "LIKE", "%Golden%"),))
+    assert rows(reports.person_performance(wh, "director", by_era), "nconst", "total_titles") == [("nm01", 1)]

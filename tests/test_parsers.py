@@ -11,7 +11,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from reelstar.functions.columns import list_tokens, present, to_int, to_rating
 from reelstar.schemas import NULL_TOKENS

@@ -80,7 +80,7 @@ def is_number(c: str | Column) -> Column:
 def to_int(c: str | Column) -> Column:
     """Integer part of a numeric text ('95.0' gives 95); null for anything else."""
     c = present(c)
-    return F.when(is_number(c), F.regexp_extract(c, r"^(-?[0-9]+)", 1).try_cast("int"))
+    return F.when(is_number(c), F.substring_index(c, ".", 1).try_cast("int"))
 
 
 def to_rating(c: str | Column) -> Column:
@@ -107,7 +107,10 @@ def list_tokens(c: str | Column) -> Column:
     ``explode`` yields no rows for it.
     """
     c = present(c)
-    tokens = F.split(strip_ws(c), SEPARATOR_PATTERN, -1)
+    # Most lists hold no white space at all; those take the single-character split,
+    # which needs no regular expression. Only lists with white space are stripped.
+    spaced = F.split(strip_ws(c), SEPARATOR_PATTERN, -1)
+    tokens = F.when(c.rlike(WHITESPACE_CLASS), spaced).otherwise(F.split(c, ",", -1))
     return F.array_distinct(F.array_remove(tokens, ""))
 
 

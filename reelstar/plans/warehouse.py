@@ -216,11 +216,7 @@ def build_crew_credits(title_crew: DataFrame, dim_title: DataFrame) -> DataFrame
 
 
 def build_principal_credits(title_principals: DataFrame, dim_title: DataFrame) -> DataFrame:
-    credits = title_principals.select(
-        present("tconst").alias("tconst"),
-        present("nconst").alias("nconst"),
-        F.coalesce(present("category"), F.lit(UNKNOWN_CATEGORY)).alias("category"),
-    ).dropna(subset=["tconst", "nconst"]).distinct()
+    credits = principal_rows(title_principals).distinct()
     return semi_join(credits, dim_title.select("tconst"), "tconst")
 
 
@@ -228,6 +224,29 @@ def build_bridge_title_person(crew_credits: DataFrame, principal_credits: DataFr
     return crew_credits.unionByName(principal_credits).distinct()
 
 
+def principal_rows(title_principals: DataFrame) -> DataFrame:
+    return title_principals.select(
+        present("tconst").alias("tconst"),
+        present("nconst").alias("nconst"),
+        F.coalesce(present("category"), F.lit(UNKNOWN_CATEGORY)).alias("category"),
+    ).dropna(subset=["tconst", "nconst"])
+
+
+def build_bridge_from_feeds(title_crew: DataFrame, title_principals: DataFrame,
+                            dim_title: DataFrame) -> DataFrame:
+    """The credit bridge in one shuffle of the credits.
+
+    Equal to the distinct union of crew and principal credits. Both sources are
+    unioned, semi-joined to the known titles (which hash-partitions them by tconst)
+    and then made distinct; tconst is part of the distinct key, so the distinct
+    reuses that partitioning instead of shuffling the credits again. No title holds
+    a large share of credits, so the tconst shuffle is even.
+    """
+    crew = crew_tokens(title_crew).filter(F.col("tconst").isNotNull())
+    credits = crew.unionByName(principal_rows(title_principals))
+    return semi_join(credits, dim_title.select("tconst"), "tconst").distinct()
+
+
 # ---------------------------------------------------------------------- fact
 
 
@@ -327,7 +346,7 @@ class WarehouseBuild:
 
     @cached_property
     def bridge_title_person(self) -> DataFrame:
-        return build_bridge_title_person(self.crew_credits, self.principal_credits)
+        return build_bridge_from_feeds(self.feeds.title_crew, self.feeds.title_principals, self.dim_title)
 
     @cached_property
     def fact_title_performance(self) -> DataFrame:

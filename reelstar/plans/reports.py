@@ -31,6 +31,7 @@ from reelstar.operators.filters import (
     series_name_predicate,
     where_columns,
 )
+from reelstar.operators.keys import hot_key_join
 from reelstar.operators.ranking import top_k, top_n_per_group
 from reelstar.operators.stats import (
     chi_square_test,
@@ -383,12 +384,13 @@ def episode_rows(wh, time_join: bool, genre_join: bool) -> DataFrame:
         F.col("endYear").alias("series_endYear"),
     )
     fact = wh.fact_title_performance.withColumnRenamed("tconst", "episodeTconst")
-    rows = (
+    episodes = (
         wh.dim_episode.filter(F.col("parentTconst").isNotNull())
         .join(own, "episodeTconst")
         .join(fact, "episodeTconst")
-        .join(parent, "parentTconst")
     )
+    # One series can hold a large share of all episodes: join its rows in place.
+    rows = hot_key_join(episodes, parent, "parentTconst")
     if time_join:
         rows = rows.join(_time(wh), "timeKey")
     if genre_join:

@@ -28,7 +28,7 @@ from reelstar.functions.columns import (
     text_eq,
     to_int,
 )
-from reelstar.operators.keys import anti_join, broadcast_if_small, dense_keys, semi_join
+from reelstar.operators.keys import anti_join, broadcast_if_small, dense_keys, hot_key_join, semi_join
 from reelstar.schemas import (
     FIRST_YEAR,
     LAST_YEAR,
@@ -178,15 +178,17 @@ def build_dim_person(name_basics: DataFrame, title_crew: DataFrame,
 
 
 def build_dim_episode(title_episode: DataFrame, dim_title: DataFrame) -> DataFrame:
-    """Episodes that are known titles; an unknown parent is blanked, not dropped."""
+    """Episodes that are known titles; an unknown parent is blanked, not dropped.
+
+    One long-running series can be the parent of a large share of all episodes, so
+    the parent lookup is a hot-key join.
+    """
     titles = dim_title.select("tconst")
-    episodes = semi_join(title_episode, titles, "tconst")
-    parents = titles.select(F.col("tconst").alias("_parent"))
-    return episodes.join(
-        parents, episodes["parentTconst"] == parents["_parent"], "left"
-    ).select(
-        F.col("tconst").alias("episodeTconst"),
-        F.col("_parent").alias("parentTconst"),
+    episodes = semi_join(title_episode, titles, "tconst").withColumnRenamed("tconst", "episodeTconst")
+    parents = titles.select(F.col("tconst").alias("parentTconst"), F.lit(True).alias("_known"))
+    return hot_key_join(episodes, parents, "parentTconst", "left").select(
+        "episodeTconst",
+        F.when(F.col("_known"), F.col("parentTconst")).alias("parentTconst"),
         to_int("seasonNumber").alias("seasonNumber"),
         to_int("episodeNumber").alias("episodeNumber"),
     )

@@ -62,7 +62,7 @@ HOT_KEY_ROWS = 1_000_000
 
 
 def hot_key_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                 hot_rows: int | None = None) -> DataFrame:
+                 hot_rows: int | None = None, counts_from: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to ``dim`` (unique on ``key``) without sending a hot key to one task.
 
     Keys with at least ``hot_rows`` rows in ``big`` are found by a grouped count (a
@@ -71,12 +71,17 @@ def hot_key_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     their keys and of their ``dim`` rows. Hot rows are joined to that broadcast in
     place, without a shuffle; all other rows take an ordinary shuffle join. The
     result equals ``big.join(dim, key, how)`` for ``inner`` and ``left`` joins.
+
+    ``counts_from`` (a frame with the key column whose rows include ``big``'s, such
+    as the table ``big`` was filtered from) lets the counting read a cheaper input;
+    the bound on hot keys then holds for its row count.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    source = big if counts_from is None else counts_from
     hot = F.broadcast(
-        big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        source.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
         .filter(F.col("_rows") >= hot_rows).select(key)
     )
     hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))

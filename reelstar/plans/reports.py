@@ -390,7 +390,8 @@ def episode_rows(wh, time_join: bool, genre_join: bool) -> DataFrame:
         .join(fact, "episodeTconst")
     )
     # One series can hold a large share of all episodes: join its rows in place.
-    rows = hot_key_join(episodes, parent, "parentTconst")
+    rows = hot_key_join(episodes, parent, "parentTconst",
+                        counts_from=wh.dim_episode.select("parentTconst"))
     if time_join:
         rows = rows.join(_time(wh), "timeKey")
     if genre_join:

@@ -186,7 +186,8 @@ def build_dim_episode(title_episode: DataFrame, dim_title: DataFrame) -> DataFra
     titles = dim_title.select("tconst")
     episodes = semi_join(title_episode, titles, "tconst").withColumnRenamed("tconst", "episodeTconst")
     parents = titles.select(F.col("tconst").alias("parentTconst"), F.lit(True).alias("_known"))
-    return hot_key_join(episodes, parents, "parentTconst", "left").select(
+    return hot_key_join(episodes, parents, "parentTconst", "left",
+                        counts_from=title_episode.select("parentTconst")).select(
         "episodeTconst",
         F.when(F.col("_known"), F.col("parentTconst")).alias("parentTconst"),
         to_int("seasonNumber").alias("seasonNumber"),

@@ -1,0 +1 @@
+"""Feed readers, ratings-line parsing, table sinks and publishing."""

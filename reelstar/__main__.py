@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.trial_rows:
             result = refresh.trial_refresh(spark, feeds, args.warehouse, args.trial_rows)
         else:
-            result = refresh.refresh(spark, feeds, args.warehouse)
+            result = refresh.refresh(spark, feeds, args.warehouse, stage=args.format == "tsv")
         print(json.dumps({"run": result.run, "tables": result.counts,
                           "rejected_lines": result.rejected_lines}))
         return

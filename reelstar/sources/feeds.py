@@ -176,3 +176,16 @@ def first_rows(feeds: Feeds, n: int) -> Feeds:
     number of files and partitions; Spark runs this as a per-partition top-n.
     """
     return feeds.map(lambda name, df: df.orderBy(*FEED_ORDER[name]).limit(n))
+
+
+def stage_feeds(spark: SparkSession, feeds: Feeds, folder: str) -> Feeds:
+    """Write each feed once as Parquet under ``folder`` and read it back from there.
+
+    A gzip dump is decompressed and parsed by one task per file; staging does that
+    once per refresh instead of once per table that reads the feed, and the staged
+    files are columnar and split by row group for every later read.
+    """
+    base = folder.rstrip("/")
+    for name, df in feeds.items():
+        df.write.mode("overwrite").parquet(f"{base}/{name}.parquet")
+    return read_feed_tables(spark, base)

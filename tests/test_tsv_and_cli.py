@@ -37,6 +37,16 @@ def test_tsv_equals_parquet(spark, scratch):
     assert len(lines) == len(RATINGS)
 
 
+def test_staged_refresh_from_dumps(spark, scratch):
+    from reelstar.plans import refresh
+
+    dumps = read_tsv_feeds(spark, write_tsv(f"{scratch}/tsv"))
+    staged = refresh.refresh(spark, dumps, f"{scratch}/wh", stage=True)
+    direct = refresh.refresh(spark, read_feed_tables(spark, write_feeds(f"{scratch}/pq")), f"{scratch}/wh2")
+    assert staged.counts == direct.counts
+    assert os.path.isdir(f"{staged.path}/_staged/title_principals.parquet")
+
+
 def test_command_line(spark, scratch, capsys):
     from reelstar.__main__ import main
 

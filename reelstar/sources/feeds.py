@@ -96,10 +96,18 @@ def read_lines_numbered(spark: SparkSession, path: str) -> DataFrame:
     id minus the file's first id. Only one row per file is aggregated and broadcast,
     so the lines themselves are never shuffled.
     """
-    raw = _raw_lines(spark, path)
-    starts = raw.groupBy("file_name").agg(F.min("_pos").alias("_start"))
+    raw = _raw_lines(spark, path).withColumn("_task", F.spark_partition_id())
+    starts = raw.groupBy("file_name").agg(
+        F.min("_pos").alias("_start"), F.count_distinct("_task").alias("_tasks")
+    )
+    number = F.when(
+        F.col("_tasks") == 1, F.col("_pos") - F.col("_start") + 1
+    ).otherwise(F.raise_error(F.concat(
+        F.lit("line numbers need each ratings file read by one task (a compressed file): "),
+        F.col("file_name"),
+    )))
     return raw.join(F.broadcast(starts), "file_name").select(
-        "file_name", (F.col("_pos") - F.col("_start") + 1).alias("line_no"), "line"
+        "file_name", number.cast("bigint").alias("line_no"), "line"
     )
 
 

@@ -2,7 +2,7 @@
 
 Each constant is a complete query over the six raw feeds registered as views
 under their table names. The queries restate the definitions independently of
-the Spark code and serve as its test oracle. They share one prelude of CTEs that
+the Spark code, and the tests compare each job's result with them. They share one prelude of CTEs that
 builds the warehouse; averages use exact integer arithmetic for half-up rounding.
 """
 

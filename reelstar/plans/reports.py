@@ -181,7 +181,7 @@ def _with_extra_keys(rows: DataFrame, extra: list, aliases: dict | None = None)
     return rows, names
 
 
-# -------------------------------------------------- R1: genre x rating bin
+# ------------------------------------------------ genre x rating-bin association
 
 
 def association_cells(wh, filters: ReportFilters = NO_FILTERS,
@@ -237,7 +237,7 @@ def genre_rating_contributions(wh, filters: ReportFilters = NO_FILTERS,
     return top_contributions(cells, ["time_period"], "genre", "rating_bin", n=n)
 
 
-# -------------------------------------------------------- R2: runtime trends
+# ------------------------------------------------------------ runtime trends
 
 
 def runtime_trends(wh, time_granularity: str, filters: ReportFilters = NO_FILTERS) -> DataFrame:
@@ -265,7 +265,7 @@ def runtime_order() -> list[Column]:
     return [F.col("time_period").desc(), F.col("titleType").asc()]
 
 
-# ----------------------------------------------------- R3: person performance
+# -------------------------------------------------------- person performance
 
 
 def person_performance(wh, job_category: str, filters: ReportFilters = NO_FILTERS,
@@ -329,7 +329,7 @@ def person_performance(wh, job_category: str, filters: ReportFilters = NO_FILTER
     return named.select(*cols, *(["rn"] if groups else []))
 
 
-# ------------------------------------------------------ R4: genre engagement
+# ---------------------------------------------------------- genre engagement
 
 
 def genre_engagement(wh, filters: ReportFilters = NO_FILTERS,
@@ -360,7 +360,7 @@ def genre_engagement(wh, filters: ReportFilters = NO_FILTERS,
     return top_k(agg, order, limit)
 
 
-# ------------------------------------------------------ R5: TV engagement
+# ------------------------------------------------------------- TV engagement
 
 
 TV_LEVELS = ("series", "season", "episode")

@@ -8,6 +8,7 @@ from reelstar.schemas import ERAS
 
 
 def test_display_values(spark):
+    # Names, keys and titles made up for the test.
     df = spark.createDataFrame(
         [(7.5, 95.25, 1234567, "Ada", "nm1", "Show", 3, 123),
          (None, None, None, "", "nm2", "", None, 4)],

@@ -51,6 +51,7 @@ _MAX_BUILDS = 4
 
 
 def warehouse(spark: SparkSession, feeds_dir: str) -> WarehouseBuild:
+    """The eight tables built lazily over the feeds in ``feeds_dir``, shared per session."""
     key = (id(spark), feeds_dir.rstrip("/"))
     build = _BUILDS.get(key)
     if build is None or build.spark is not spark:
@@ -66,46 +67,57 @@ def warehouse(spark: SparkSession, feeds_dir: str) -> WarehouseBuild:
 
 
 def dim_time(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The calendar: one row per year from 1874 with its key, decade and era."""
     return warehouse(spark, feeds_dir).dim_time
 
 
 def dim_title(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Titles with present keys: missing names become '', long names are cut, numbers typed."""
     return warehouse(spark, feeds_dir).dim_title
 
 
 def dim_genre(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Distinct genre names from the title lists, keyed 1, 2, 3... in code-point order (case kept)."""
     return warehouse(spark, feeds_dir).dim_genre
 
 
 def dim_person(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Named people plus a placeholder row for every credited key the name feed lacks."""
     return warehouse(spark, feeds_dir).dim_person
 
 
 def dim_episode(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Episodes that are known titles, with unknown series blanked and numbers typed."""
     return warehouse(spark, feeds_dir).dim_episode
 
 
 def bridge_title_genre(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One row per title and distinct listed genre, by genre key."""
     return warehouse(spark, feeds_dir).bridge_title_genre
 
 
 def bridge_title_person(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Distinct credits of known titles from crew lists and principal credits."""
     return warehouse(spark, feeds_dir).bridge_title_person
 
 
 def crew_credits(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Director and writer credits of known titles, from the crew lists."""
     return warehouse(spark, feeds_dir).crew_credits
 
 
 def principal_credits(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Principal credits of known titles; a missing category reads 'unknown'."""
     return warehouse(spark, feeds_dir).principal_credits
 
 
 def fact_title_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The latest rating of each title that has a start year, keyed to the calendar."""
     return warehouse(spark, feeds_dir).fact_title_performance
 
 
 def inferred_members(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Credited person keys missing from the name feed, with their placeholder names."""
     f = read_feed_tables(spark, feeds_dir)
     return build_inferred_members(f.name_basics, f.title_crew, f.title_principals)
 
@@ -120,15 +132,18 @@ def referenced_people(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def orphan_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How many kept episodes have no known series."""
     ep = warehouse(spark, feeds_dir).dim_episode
     return ep.agg(F.count_if(F.col("parentTconst").isNull()).cast("bigint").alias("orphan_episodes"))
 
 
 def rating_feed_parse(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ratings lines parsed into typed rows (headers and over-long lines excluded)."""
     return parse_rating_lines(read_feed_tables(spark, feeds_dir).rating_lines)
 
 
 def rejected_rating_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Ratings lines with more fields than the header, kept aside with their field count."""
     return rejected_lines(read_feed_tables(spark, feeds_dir).rating_lines)
 
 
@@ -136,12 +151,14 @@ def rejected_rating_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def title_facts_wide(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each rated title in the calendar with its title attributes and period labels."""
     rows = reports.title_rows(warehouse(spark, feeds_dir), time_join=True, genre_join=False)
     return rows.select("tconst", "primaryTitle", "titleType", "runtimeMinutes", "startYear",
                        "decade", "era", "averageRating", "numVotes")
 
 
 def episode_facts_wide(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each rated episode of a known series with its own and its series' titles."""
     wh = warehouse(spark, feeds_dir)
     titles = wh.dim_title.select("tconst", "primaryTitle")
     fact = wh.fact_title_performance.select(
@@ -160,6 +177,7 @@ def episode_facts_wide(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def rating_bins(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each rated title with its rating bin (a missing rating falls into the top bin)."""
     fact = warehouse(spark, feeds_dir).fact_title_performance
     return fact.select("tconst", "averageRating", rating_bin("averageRating").alias("rating_bin"))
 
@@ -168,22 +186,27 @@ def rating_bins(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def genre_rating_association(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Genre by rating-bin counts over all time with expected counts and residuals."""
     return reports.genre_rating_association(warehouse(spark, feeds_dir))
 
 
 def genre_rating_association_by_era(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Genre by rating-bin counts per era with expected counts and residuals."""
     return reports.genre_rating_association(warehouse(spark, feeds_dir), time_granularity="era")
 
 
 def genre_rating_chi_square(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A chi-square test of genre against rating bin for each decade."""
     return reports.genre_rating_chi_square(warehouse(spark, feeds_dir), time_granularity="decade")
 
 
 def contingency_margins(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Genre, rating-bin and grand totals of the association table per era."""
     return reports.genre_rating_margins(warehouse(spark, feeds_dir), time_granularity="era")
 
 
 def expected_matrix(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Expected counts for every genre and bin seen in an era, empty cells included."""
     from reelstar.operators.stats import expected_matrix as matrix
     cells = reports.association_cells(warehouse(spark, feeds_dir), time_granularity="era")
     return matrix(cells, ["time_period"], "genre", "rating_bin").select(
@@ -192,6 +215,7 @@ def expected_matrix(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def top_contributions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten cells contributing most to each decade's chi-square statistic."""
     return reports.genre_rating_contributions(warehouse(spark, feeds_dir), time_granularity="decade")
 
 
@@ -199,15 +223,18 @@ def top_contributions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def runtime_trends_by_decade(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean runtime, distinct titles and mean rating per decade and title type."""
     return reports.runtime_trends(warehouse(spark, feeds_dir), "decade")
 
 
 def runtime_trends_genre_filter(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Runtime trends per year and type over Drama and Comedy titles (a title in both weighs twice)."""
     return reports.runtime_trends(warehouse(spark, feeds_dir), "year",
                                   ReportFilters(genres=("Drama", "Comedy")))
 
 
 def runtime_trends_ordered(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Runtime trends per era and type with their position in report order."""
     trends = reports.runtime_trends(warehouse(spark, feeds_dir), "era")
     return with_position(trends, reports.runtime_order())
 
@@ -216,22 +243,26 @@ def runtime_trends_ordered(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def genre_engagement(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The 30 genres with the most votes, with title counts and mean votes and rating."""
     return reports.genre_engagement(warehouse(spark, feeds_dir))
 
 
 def genre_engagement_by_decade(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten genres with the most votes in each decade."""
     out = reports.genre_engagement(warehouse(spark, feeds_dir), time_granularity="decade")
     return out.select("genreName", "time_period", "total_votes", "title_count",
                       "avg_votes_per_title", "avg_rating", F.col("rn").cast("int").alias("rn"))
 
 
 def genre_engagement_filtered(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Genre engagement over well-rated, well-voted feature-length movies."""
     filters = ReportFilters(title_types=("movie", "tvMovie"), min_rating=7.0, vote_min=100,
                             vote_max=100000, runtime_min=60, runtime_max=180)
     return reports.genre_engagement(warehouse(spark, feeds_dir), filters)
 
 
 def genre_engagement_where(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Genre engagement under a list of where conditions of every kind."""
     filters = ReportFilters(where=(
         Condition("dtl.titleType", "!=", "tvEpisode"),
         Condition("dtl.primaryTitle", "LIKE", "%river%"),
@@ -243,11 +274,13 @@ def genre_engagement_where(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def genre_engagement_by_type(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Genre engagement grouped by genre and title type."""
     return reports.genre_engagement(warehouse(spark, feeds_dir),
                                     group_by=["dg.genreName", "dtl.titleType"])
 
 
 def genre_votes_rollup(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Genre votes and titles at year, decade and era level, unranked."""
     return reports.genre_votes_rollup(warehouse(spark, feeds_dir))
 
 
@@ -259,30 +292,36 @@ def _person(spark, feeds_dir, category, **kw) -> DataFrame:
 
 
 def person_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The 50 best-rated directors."""
     return _person(spark, feeds_dir, "director")
 
 
 def person_performance_by_genre(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten best-rated writers in each genre."""
     out = _person(spark, feeds_dir, "writer", group_by_genre=True)
     return out.withColumn("rn", F.col("rn").cast("int"))
 
 
 def person_performance_by_era(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten best-rated actresses per era among those with three or more titles there."""
     out = _person(spark, feeds_dir, "actress", group_by_time=True, time_granularity="era",
                   min_titles=3)
     return out.withColumn("rn", F.col("rn").cast("int"))
 
 
 def person_performance_one_year_bound(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Best-rated directors when only a start year is given (no years filtered, calendar joined)."""
     return _person(spark, feeds_dir, "director", filters=ReportFilters(start_year=2000))
 
 
 def person_performance_titles_once(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Best-rated directors of Drama or Comedy titles, each title counted once."""
     return _person(spark, feeds_dir, "director", filters=ReportFilters(genres=("Drama", "Comedy")),
                    count_titles_once=True)
 
 
 def actor_performance_genre_filter(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Best-rated actors over Drama and Comedy titles (a title in both weighs twice)."""
     return _person(spark, feeds_dir, "ACTOR", filters=ReportFilters(genres=("Drama", "Comedy")))
 
 
@@ -294,39 +333,48 @@ def _tv(spark, feeds_dir, level, **kw) -> DataFrame:
 
 
 def tv_series_engagement(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten series with the most episode votes."""
     return _tv(spark, feeds_dir, "series")
 
 
 def tv_series_engagement_by_genre(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten series with the most episode votes in each of the series' genres."""
     out = _tv(spark, feeds_dir, "series", group_by_genre=True)
     return out.withColumn("rn", F.col("rn").cast("int"))
 
 
 def tv_series_genre_filter(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten top series among Comedy or Music series (a series in both counts twice)."""
     return _tv(spark, feeds_dir, "series", filters=ReportFilters(genres=("Comedy", "Music")))
 
 
 def tv_series_name_search(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten top series whose title contains 'lantern', ignoring case and accents."""
     return _tv(spark, feeds_dir, "series", series_name="lantern")
 
 
 def tv_series_completion(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten top ended series."""
     return _tv(spark, feeds_dir, "series", completion_status="ended")
 
 
 def tv_season_engagement(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten seasons with the most episode votes; a missing season number is its own season."""
     return _tv(spark, feeds_dir, "season")
 
 
 def tv_season_filter(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten first seasons with the most episode votes."""
     return _tv(spark, feeds_dir, "season", season_number=1)
 
 
 def tv_episode_engagement(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten episodes with the most votes."""
     return _tv(spark, feeds_dir, "episode")
 
 
 def tv_episode_by_decade(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten episodes with the most votes in each decade."""
     out = _tv(spark, feeds_dir, "episode", group_by_time=True, time_granularity="decade")
     return out.select("episodeTconst", "episode_title", "series_title", "seasonNumber",
                       "episodeNumber", "time_period", "total_votes", "avg_rating",
@@ -334,6 +382,7 @@ def tv_episode_by_decade(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def tv_series_season_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Votes and episodes of every series and each of its seasons, unranked."""
     return reports.tv_series_season_totals(warehouse(spark, feeds_dir))
 
 
@@ -341,18 +390,22 @@ def tv_series_season_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def null_token_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per feed column, how many values the load reads as missing."""
     return quality.null_token_profile(read_feed_tables(spark, feeds_dir))
 
 
 def bad_value_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per numeric feed field, how many present values are not numbers."""
     return quality.bad_value_counts(read_feed_tables(spark, feeds_dir))
 
 
 def key_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Primary-key, unique and not-null violations of the warehouse tables."""
     return quality.key_audit(warehouse(spark, feeds_dir))
 
 
 def foreign_key_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Dangling references of the warehouse tables' foreign keys."""
     return quality.foreign_key_audit(warehouse(spark, feeds_dir))
 
 
@@ -360,20 +413,24 @@ def foreign_key_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def contingency_crosstab(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per era, a genre by rating-bin table of observed and expected counts with totals."""
     cells = reports.genre_rating_association(warehouse(spark, feeds_dir), time_granularity="era")
     return pivots.contingency_crosstab(cells)
 
 
 def runtime_pivot(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A decade by title-type matrix of mean runtime."""
     return pivots.runtime_pivot(reports.runtime_trends(warehouse(spark, feeds_dir), "decade"))
 
 
 def votes_pivot(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A decade by genre matrix of votes for the genres leading the decade ranking."""
     ranked = reports.genre_engagement(warehouse(spark, feeds_dir), time_granularity="decade")
     return pivots.votes_pivot(ranked)
 
 
 def display_format(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The top-director report as display text."""
     top = person_performance(spark, feeds_dir)
     return top.select(
         "nconst",
@@ -384,6 +441,7 @@ def display_format(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def episode_labels(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Chart labels for the top episodes: series title with season and episode codes."""
     top = tv_episode_engagement(spark, feeds_dir)
     return top.select("episodeTconst",
                       episode_label("series_title", "seasonNumber", "episodeNumber").alias("label"))
@@ -418,6 +476,7 @@ def test_mode_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def refresh_then_reports(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rebuild and publish the warehouse, then run the five default reports on it."""
     root = _refresh_root(spark, "scheduled_warehouse")
     return refresh.refresh_then_reports(spark, read_feed_tables(spark, feeds_dir), root)
 
@@ -448,6 +507,7 @@ def streaming_genre_votes(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def approx_people_per_genre(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Approximate distinct people credited per genre (small counts exact)."""
     wh = warehouse(spark, feeds_dir)
     pairs = wh.bridge_title_person.select("tconst", "nconst").join(wh.title_genres, "tconst")
     est = sketches.approx_distinct_per_group(pairs, "genreName", "nconst")
@@ -455,12 +515,14 @@ def approx_people_per_genre(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def approx_rating_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of rating per genre."""
     wh = warehouse(spark, feeds_dir)
     rows = wh.fact_title_performance.select("tconst", "averageRating").join(wh.title_genres, "tconst")
     return sketches.approx_quantiles(rows, "genreName", "averageRating", [0.5, 0.9], ["p50", "p90"])
 
 
 def approx_top_credited_people(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The 20 most credited people."""
     credits = warehouse(spark, feeds_dir).bridge_title_person
     top = sketches.top_counts(credits, "nconst", 20)
     return top.select("nconst", F.col("count").cast("double").alias("approx_credits"))
@@ -473,10 +535,12 @@ TALK_SHOW_HOST = "nm4999990001"
 
 
 def person_collaboration_components(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Connected components of the co-credit graph, labelled by their smallest key."""
     return graph.connected_components(warehouse(spark, feeds_dir).bridge_title_person)
 
 
 def degrees_from_host(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Co-credit distance from the talk-show host to every reachable person."""
     return graph.hop_distances(warehouse(spark, feeds_dir).bridge_title_person, TALK_SHOW_HOST)
 
 

@@ -79,6 +79,14 @@ def _newest(rows: DataFrame) -> DataFrame:
     )
 
 
+# Hash buckets of the latest-rating table; a batch reads only its titles' buckets.
+BUCKETS = 64
+
+
+def title_bucket(c: str = "tconst") -> "F.Column":
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(BUCKETS)).cast("int")
+
+
 @dataclass(frozen=True)
 class LatestRatingsTable:
     """Merge-on-read table of the latest rating per title.
@@ -86,7 +94,9 @@ class LatestRatingsTable:
     Each batch appends its updated titles as one change folder. Every
     ``compact_every`` batches the table is compacted into a snapshot, so a read
     touches the newest snapshot and at most ``compact_every`` change folders
-    instead of the stream's whole history.
+    instead of the stream's whole history. Changes and snapshots are partitioned
+    by a hash bucket of the title, so looking up a few titles reads only their
+    buckets.
     """
 
     root: str
@@ -98,28 +108,40 @@ class LatestRatingsTable:
     def _snapshot(self, epoch: int) -> str:
         return f"{self.root}/snapshots/batch={epoch:012d}"
 
+    @staticmethod
+    def _write(rows: DataFrame, path: str) -> None:
+        (rows.select(*LATEST_COLUMNS).withColumn("bucket", title_bucket())
+         .write.mode("overwrite").partitionBy("bucket").parquet(path))
+
     def write_changes(self, rows: DataFrame, epoch: int) -> None:
-        rows.select(*LATEST_COLUMNS).write.mode("overwrite").parquet(self._changes(epoch))
+        self._write(rows, self._changes(epoch))
         if self.compact_every and epoch % self.compact_every == self.compact_every - 1:
-            session = rows.sparkSession
-            self.read(session, before_batch=epoch + 1).write.mode("overwrite").parquet(
-                self._snapshot(epoch)
-            )
+            self._write(self.read(rows.sparkSession, before_batch=epoch + 1), self._snapshot(epoch))
+
+    def read(self, spark: SparkSession, before_batch: int | None = None,
+             buckets: list[int] | None = None) -> DataFrame:
+        """The latest row per title, from batches before ``before_batch``; with
+        ``buckets``, only titles in those hash buckets (their partitions alone are read)."""
+        def limit(df: DataFrame) -> DataFrame:
+            if before_batch is not None:
+                df = df.filter(F.col("batch") < before_batch)
+            if buckets is not None:
+                df = df.filter(F.col("bucket").isin(buckets))
+            return df
 
-    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         changes = _read_batches(spark, f"{self.root}/changes")
         if changes is None:
             return _empty_latest(spark)
-        if before_batch is not None:
-            changes = changes.filter(F.col("batch") < before_batch)
+        changes = limit(changes)
         snapshots = _read_batches(spark, f"{self.root}/snapshots")
         if snapshots is not None:
             if before_batch is not None:
                 snapshots = snapshots.filter(F.col("batch") < before_batch)
-            # One number: the newest snapshot usable for this read.
+            # One number: the newest snapshot before the read point. A snapshot holds
+            # every title up to its batch, so it serves any choice of buckets.
             base = snapshots.agg(F.max("batch")).first()[0]
             if base is not None:
-                rows = snapshots.filter(F.col("batch") == base).select(*LATEST_COLUMNS).unionByName(
+                rows = limit(snapshots).filter(F.col("batch") == base).select(*LATEST_COLUMNS).unionByName(
                     changes.filter(F.col("batch") > base).select(*LATEST_COLUMNS)
                 )
                 return _newest(rows)
@@ -213,7 +235,9 @@ def run_rating_stream(spark: SparkSession, source: str, root: str,
     def upsert(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
         if totals is not None:
-            before = table.read(session, before_batch=epoch)
+            # The batch's buckets: at most BUCKETS small integers.
+            touched = [r[0] for r in batch.select(title_bucket()).distinct().collect()]
+            before = table.read(session, before_batch=epoch, buckets=touched)
             replaced = before.join(batch.select("tconst"), "tconst", "left_semi")
             added = genre_contributions(batch, eligible, genres)
             removed = genre_contributions(replaced, eligible, genres)

@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstar.llm import bpe, chunk_dedup, decontamination, exact_dedup, language, ngram_join, passage_dedup
+from reelstar.llm import (
+    archive,
+    bpe,
+    chunk_dedup,
+    decontamination,
+    exact_dedup,
+    extraction,
+    language,
+    ngram_join,
+    passage_dedup,
+    run_index,
+)
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -53,3 +64,18 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 def documents_without_repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents less the runs of lines that an earlier document has."""
     return chunk_dedup.drop_repeated_chunks(read(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as a record of a web archive, written and read back."""
+    return archive.archived_pages(read(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract(read(spark, folder, "pages"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 400 bytes that stand elsewhere too."""
+    return run_index.removal_digests(read(spark, folder, "documents"))

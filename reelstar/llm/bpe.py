@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -31,6 +33,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 # The piece pattern of byte-level BPE vocabularies of this kind.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same pieces from Python's own matcher, which is faster, for texts of Western European letters
+# and common signs; elsewhere its classes of letters and numbers differ.
+PLAIN_PIECES = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]++| ?\d++| ?(?:[^\w\s]|_)++|\s+(?!\S)|\s+")
+PLAIN = re.compile(r"[\t\n\r -~\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*+")
 _KINDS = regex.compile(r"(\p{L}+)|(\p{N}+)|([^\s\p{L}\p{N}]+)|\s+")
 _OPEN_CHARS = 4_096
 _CHUNK_CHARS = 1 << 16
@@ -89,7 +96,9 @@ class Vocabulary:
         self.ranks = {self.ids[a] * _PAIR + self.ids[b]: r for r, (a, b) in reversed(list(enumerate(self.merges)))}
         self.byte_ids = [self.ids[bytes([b])] for b in range(256)]
         self.lookahead = sufficient_lookahead(self.merges)
-        self.bytes_of = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        self.bytes_of = np.empty(max([*self.ids.values(), *self.special.values()]) + 1, object)
+        for token, i in [*self.ids.items(), *((t.encode(), i) for t, i in self.special.items())]:
+            self.bytes_of[i] = token
 
 
 class Encoder(dict):
@@ -98,7 +107,7 @@ class Encoder(dict):
     As a mapping it remembers the ids of recent short pieces, up to ``remembered`` of them.
     """
 
-    remembered = 500_000
+    remembered = 350_000
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
@@ -174,7 +183,7 @@ class Encoder(dict):
             out.extend(self._merged(rest))
             at, inside, rest = end, 0, b""
         part = text[at:stop]
-        pieces = PIECES.findall(part)
+        pieces = (PLAIN_PIECES if PLAIN.fullmatch(part) else PIECES).findall(part)
         if not closed and pieces:
             # White space and contractions depend on what follows: hold back the last two pieces.
             held = sum(map(len, pieces[-2:]))
@@ -202,16 +211,12 @@ def _with_last(chunks: Iterable[str]) -> Iterator[tuple[str, bool]]:
     yield before or "", True
 
 
-def decode(ids: Iterable[int], bytes_of: dict[int, bytes]) -> Iterator[str]:
-    """Text as soon as its bytes are complete."""
+def decode(ids: np.ndarray, tokens: np.ndarray) -> Iterator[str]:
+    """Text as soon as its bytes are complete; ``tokens`` holds the bytes of each id."""
     state = codecs.getincrementaldecoder("utf-8")("replace")
-    buffer = []
-    for i in ids:
-        buffer.append(bytes_of[i])
-        if len(buffer) == _CHUNK_CHARS:
-            yield state.decode(b"".join(buffer))
-            buffer.clear()
-    yield state.decode(b"".join(buffer), final=True)
+    for at in range(0, len(ids), _CHUNK_CHARS):
+        yield state.decode(b"".join(tokens[ids[at:at + _CHUNK_CHARS]].tolist()))
+    yield state.decode(b"", final=True)
 
 
 # ------------------------------------------------------------ on DataFrames
@@ -275,9 +280,12 @@ def decode_column(df: DataFrame, vocabulary_path: str, ids: str = "ids", text: s
     source = read_vocabulary(df, vocabulary_path)
 
     def convert():
-        bytes_of = _encoder(source.value).v.bytes_of
-        return lambda batch: pa.array(["".join(decode(x.values.to_pylist() if x.is_valid else [], bytes_of))
-                                       for x in batch.column(ids)], pa.string())
+        tokens = _encoder(source.value).v.bytes_of
+
+        def text_of(found) -> str:
+            return "".join(decode(found.values.to_numpy(zero_copy_only=False), tokens)) if found.is_valid else ""
+
+        return lambda batch: pa.array(map(text_of, batch.column(ids)), pa.string())
 
     return _with_column(df, text, StringType(), convert)
 

@@ -34,7 +34,7 @@ from reelstar.session import checkpoint_folder
 LENGTH = 400
 GRAM = 128
 CROWD = 10_000
-INDEX_BYTES = 4 << 20
+INDEX_BYTES = 1 << 20
 _SEGMENT = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15

@@ -219,7 +219,8 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     checkpoint_folder(texts.sparkSession)
     spans = texts.filter(F.octet_length("text") >= LENGTH).mapInPandas(
         _spans, "doc_id string, text_key long, start int, windows int, anchor long, digest binary")
-    often = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    # Written first, so that the join deals both sides out itself and can split a frequent anchor.
+    often = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor").checkpoint()
     spans = spans.join(often, "anchor").checkpoint()
 
     kinds = spans.groupBy("anchor", "digest").agg(

@@ -21,27 +21,34 @@ CUT = 3  # about one cut in so many lines
 MIN_LINES = 2
 
 
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with ``value`` computed once per row.
+
+    A plain column would be put into the functions that use it, and there be computed again
+    for every element of an array.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def _with_chunks(docs: DataFrame) -> DataFrame:
     """``doc`` (all columns), ``doc_id``, ``text_key`` and ``chunks``: (first line, lines, text)."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = docs.select(F.struct("*").alias("doc"), F.col("doc_id"), F.xxhash64(text).alias("text_key"),
-                        F.split(text, "\n", -1).alias("lines"))
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    before = F.concat(F.array(F.lit(0).cast("long")), F.col("hashes"))
-    rolling = hashed.withColumn("cuts", F.zip_with(
-        "hashes", before, lambda now, last: F.pmod(F.xxhash64(last, now), F.lit(CUT)) == 0))
-    last = F.size("lines") - 1
-    ends = rolling.withColumn("ends", F.filter(
-        F.sequence(F.lit(0), last), lambda i: (i == last) | F.get("cuts", i)))
-    starts = ends.withColumn("starts", F.concat(F.array(F.lit(-1)), F.col("ends")))
-    chunks = F.zip_with("starts", "ends", lambda start, end: F.struct(
-        (start + 1).alias("line"), (end - start).alias("lines"),
-        F.array_join(F.slice("lines", start + 2, F.greatest(end - start, F.lit(0))), "\n").alias("text")))
-    # ``starts`` has one entry more than ``ends``: the last pair has no end.
-    return starts.select("doc", "doc_id", "text_key", F.filter(chunks, lambda c: c["lines"].isNotNull()).alias("chunks"))
-
-
-def _place(*columns: str | Column) -> Column:
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("whole"))
+    rows = _once(rows, "lines", F.split("whole", "\n", -1))
+    rows = _once(rows, "hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", F.lit(1), F.size("hashes") - 1))
+    cuts = F.zip_with("hashes", before, lambda now, last: F.pmod(F.xxhash64(last, now), F.lit(CUT)) == 0)
+    number = F.sequence(F.lit(1), F.size("lines"))
+    ends = F.filter(F.zip_with(cuts, number, lambda cut, i: F.when(cut | (i == F.size("lines")), i)), F.isnotnull)
+    rows = _once(rows, "ends", ends)
+    starts = F.concat(F.array(F.lit(0)), F.slice("ends", F.lit(1), F.size("ends") - 1))
+    chunks = F.zip_with(starts, "ends", lambda start, end: F.struct(
+        start.alias("line"), (end - start).alias("lines"),
+        F.array_join(F.slice("lines", start + 1, end - start), "\n").alias("text")))
+    return _once(rows, "chunks", chunks).select("doc", "doc_id", "text_key", "chunks")
+
+
+def _place() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "line")
 
 

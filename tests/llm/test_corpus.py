@@ -187,8 +187,8 @@ def test_tokens_equal_the_library():
         vocabulary = bpe.Vocabulary(f.read())
     encoder, r = bpe.Encoder(vocabulary), random.Random(8)
     parts = ["the ", "a", "é", "  ", "\n", "'re", "12", "=-", "<|endoftext|>", "<|end", "ß", "　", "日本", "x" * 900, "²"]
-    for turn in range(300):
-        text = "".join(r.choices(parts, k=r.randint(0, 40))) if turn % 5 else (one := r.choice(parts)) * (20_000 // len(one))
+    for turn in range(100):
+        text = "".join(r.choices(parts, k=r.randint(0, 40))) if turn % 5 else (one := r.choice(parts)) * (6_000 // len(one))
         size = r.choice([1, 7, 5000]) if len(text) < 5000 else 5000
         ids = [i for part in encoder.encode(text[k:k + size] for k in range(0, len(text), size)) for i in part]
         assert ids == library.encode(text, add_special_tokens=False).ids

@@ -14,8 +14,8 @@ import json
 
 from reelstar.operators.filters import ReportFilters
 from reelstar.plans import refresh, reports
-from reelstar.session import build_session
-from reelstar.sources.feeds import read_feed_tables, read_tsv_feeds
+from reelstar.session import build_session, run_id
+from reelstar.sources.feeds import read_feed_tables, read_tsv_feeds, rejected_tsv_lines
 from reelstar.sources.sinks import write_json_lines
 
 REPORTS = {
@@ -53,6 +53,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         reader = read_tsv_feeds if args.format == "tsv" else read_feed_tables
         feeds = reader(spark, args.feeds)
+        if args.format == "tsv":
+            rejected_tsv_lines(spark, args.feeds).write.parquet(f"{args.warehouse.rstrip('/')}/rejected_lines/{run_id()}")
         if args.trial_rows:
             result = refresh.trial_refresh(spark, feeds, args.warehouse, args.trial_rows)
         else:

@@ -19,7 +19,8 @@ from reelstar.schemas import (
 )
 
 # A number as written in the feeds: optional minus, ASCII digits, optional fraction.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# ``\z`` is the very end: ``$`` would also match before a final line break.
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # White space stripped around list tokens: every character for which Python's
 # str.isspace() is true (Unicode white space plus the ASCII separators 0x1C-0x1F).

@@ -8,7 +8,7 @@ the session's checkpoint folder.
 
 from __future__ import annotations
 
-from collections import OrderedDict
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from reelstar.functions.columns import (
 )
 from reelstar.operators import graph, pivots, sketches
 from reelstar.operators.filters import Condition, ReportFilters
-from reelstar.operators.ranking import with_position
-from reelstar.plans import model, quality, refresh, reports
+from reelstar.operators.ranking import period_ordinal, with_position
+from reelstar.plans import charts, model, quality, refresh, reports
 from reelstar.plans.warehouse import (
     WarehouseBuild,
     build_inferred_members,
@@ -32,9 +32,9 @@ from reelstar.plans.warehouse import (
     referenced_keys,
 )
 from reelstar.session import scratch_path
-from reelstar.sources.feeds import read_feed_tables
+from reelstar.sources.feeds import feed_schema, read_feed_tables
 from reelstar.sources.ratings import parse_rating_lines, rejected_lines
-from reelstar.sources.sinks import write_json_lines
+from reelstar.sources.sinks import read_table, write_json_lines, write_table
 from reelstar.streaming.ratings import (
     genre_totals_result,
     latest_ratings_result,
@@ -42,63 +42,53 @@ from reelstar.streaming.ratings import (
     wait_all,
 )
 
-
-# Lazy warehouse builds by (session, feeds folder). A feeds folder is a complete
-# snapshot, so one session can share the DataFrame definitions (and the small
-# checkpointed genre numbering) between jobs; no table data is held in memory.
-_BUILDS: OrderedDict[tuple[int, str], WarehouseBuild] = OrderedDict()
-_MAX_BUILDS = 4
-
+LOG = logging.getLogger(__name__)
 
 def warehouse(spark: SparkSession, feeds_dir: str) -> WarehouseBuild:
-    """The eight tables built lazily over the feeds in ``feeds_dir``, shared per session."""
-    key = (id(spark), feeds_dir.rstrip("/"))
-    build = _BUILDS.get(key)
-    if build is None or build.spark is not spark:
-        build = build_warehouse(spark, read_feed_tables(spark, feeds_dir))
-        _BUILDS[key] = build
-        while len(_BUILDS) > _MAX_BUILDS:
-            _BUILDS.popitem(last=False)
-    _BUILDS.move_to_end(key)
-    return build
+    """The eight tables built lazily over the feeds as they now stand in ``feeds_dir``."""
+    return build_warehouse(spark, read_feed_tables(spark, feeds_dir))
 
 
-# ------------------------------------------------------------ warehouse tables
+def _written(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Write a table under the checkpoint folder in its warehouse layout and read it back."""
+    path = scratch_path(spark, name)
+    write_table(table, path, name)
+    return read_table(spark, path, table.schema)
 
 
-def dim_time(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The calendar: one row per year from 1874 with its key, decade and era."""
-    return warehouse(spark, feeds_dir).dim_time
+# ------------------------------------------------------------ warehouse tables
 
 
 def dim_title(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Titles with present keys: missing names become '', long names are cut, numbers typed."""
-    return warehouse(spark, feeds_dir).dim_title
+    return _written(spark, "dim_title", warehouse(spark, feeds_dir).dim_title)
 
 
 def dim_genre(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Distinct genre names from the title lists, keyed 1, 2, 3... in code-point order (case kept)."""
-    return warehouse(spark, feeds_dir).dim_genre
+    return _written(spark, "dim_genre", warehouse(spark, feeds_dir).dim_genre)
 
 
 def dim_person(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Named people plus a placeholder row for every credited key the name feed lacks."""
-    return warehouse(spark, feeds_dir).dim_person
+    return _written(spark, "dim_person", warehouse(spark, feeds_dir).dim_person)
 
 
 def dim_episode(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Episodes that are known titles, with unknown series blanked and numbers typed."""
-    return warehouse(spark, feeds_dir).dim_episode
+    episodes = _written(spark, "dim_episode", warehouse(spark, feeds_dir).dim_episode)
+    LOG.info("episodes without a known series: %d", episodes.filter(F.col("parentTconst").isNull()).count())
+    return episodes
 
 
 def bridge_title_genre(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """One row per title and distinct listed genre, by genre key."""
-    return warehouse(spark, feeds_dir).bridge_title_genre
+    return _written(spark, "bridge_title_genre", warehouse(spark, feeds_dir).bridge_title_genre)
 
 
 def bridge_title_person(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Distinct credits of known titles from crew lists and principal credits."""
-    return warehouse(spark, feeds_dir).bridge_title_person
+    return _written(spark, "bridge_title_person", warehouse(spark, feeds_dir).bridge_title_person)
 
 
 def crew_credits(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -113,7 +103,7 @@ def principal_credits(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def fact_title_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The latest rating of each title that has a start year, keyed to the calendar."""
-    return warehouse(spark, feeds_dir).fact_title_performance
+    return _written(spark, "fact_title_performance", warehouse(spark, feeds_dir).fact_title_performance)
 
 
 def inferred_members(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -144,7 +134,9 @@ def rating_feed_parse(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def rejected_rating_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Ratings lines with more fields than the header, kept aside with their field count."""
-    return rejected_lines(read_feed_tables(spark, feeds_dir).rating_lines)
+    rejected = _written(spark, "rejected_rating_lines", rejected_lines(read_feed_tables(spark, feeds_dir).rating_lines))
+    LOG.info("rejected ratings lines: %d", rejected.count())
+    return rejected
 
 
 # -------------------------------------------------------------- wide joins
@@ -233,6 +225,25 @@ def runtime_trends_genre_filter(spark: SparkSession, feeds_dir: str) -> DataFram
                                   ReportFilters(genres=("Drama", "Comedy")))
 
 
+def runtime_trends_where(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Runtime trends per decade of well-rated series that have ended."""
+    where = (Condition("titleType", "IN", ["tvSeries", "tvMiniSeries"]), Condition("endYear", "<=", 2020),
+             Condition("averageRating", ">=", 5))
+    return reports.runtime_trends(warehouse(spark, feeds_dir), "decade", ReportFilters(where=where))
+
+
+def runtime_trends_display(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Runtime trends per era as a table to read: eras in calendar order, numbers as text."""
+    trends = reports.runtime_trends(warehouse(spark, feeds_dir), "era")
+    shown = with_position(trends.withColumn("type", na_text("titleType")),
+                          [period_ordinal("time_period").asc(), F.col("type").asc()])
+    return shown.select(
+        "position", na_text("time_period").alias("time_period"), F.col("type").alias("titleType"),
+        na_text(fixed_decimals("avg_runtime", 1)).alias("runtime_text"),
+        na_text(F.format_number("title_count", 0)).alias("titles_text"),
+        na_text(fixed_decimals("avg_rating", 2)).alias("rating_text"))
+
+
 def runtime_trends_ordered(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Runtime trends per era and type with their position in report order."""
     trends = reports.runtime_trends(warehouse(spark, feeds_dir), "era")
@@ -447,6 +458,61 @@ def episode_labels(spark: SparkSession, feeds_dir: str) -> DataFrame:
                       episode_label("series_title", "seasonNumber", "episodeNumber").alias("label"))
 
 
+def tv_series_by_era(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten series with the most episode votes in each era of the episodes' years."""
+    return reports.tv_engagement(warehouse(spark, feeds_dir), "series", group_by_time=True, time_granularity="era")
+
+
+def person_performance_by_genre_and_decade(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten best-rated directors of each genre in each decade."""
+    return reports.person_performance(warehouse(spark, feeds_dir), "director", group_by_genre=True,
+                                      group_by_time=True, time_granularity="decade")
+
+
+def person_name_search(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Best-rated directors of 1990 to 2019 whose name contains a text."""
+    filters = ReportFilters(start_year=1990, end_year=2019, where=(Condition("primaryName", "LIKE", "%ven%"),))
+    return reports.person_performance(warehouse(spark, feeds_dir), "director", filters)
+
+
+def tv_chart_labels(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Label and votes of each bar in the charts of the top series and the top seasons."""
+    wh = warehouse(spark, feeds_dir)
+    season = F.coalesce(F.concat(F.lit(" S"), F.when(F.col("seasonNumber") < 10, F.lit("0")).otherwise(F.lit("")),
+                                 F.col("seasonNumber").cast("string")), F.lit(""))
+    votes = F.col("total_votes").desc_nulls_last()
+    series = with_position(reports.tv_engagement(wh, "series"), [votes, F.col("series_id").asc()]).select(
+        F.lit("series").alias("level"), "position", "series_id", F.col("series_title").alias("label"), "total_votes")
+    seasons = with_position(reports.tv_engagement(wh, "season"), [
+        votes, F.col("parentTconst").asc(), F.col("seasonNumber").asc_nulls_first()]).select(
+        F.lit("season").alias("level"), "position", F.col("parentTconst").alias("series_id"),
+        F.concat("series_title", season).alias("label"), "total_votes")
+    return series.unionByName(seasons)
+
+
+def top_rated_titles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The 250 best titles of each type by a rating that trusts titles with more votes."""
+    return charts.top_rated_titles(warehouse(spark, feeds_dir))
+
+
+def series_rating_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Whether each series gets better or worse, with its best and worst season."""
+    return charts.series_rating_trend(warehouse(spark, feeds_dir))
+
+
+def director_performer_partnerships(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Directors and performers with two or more rated titles in common."""
+    return charts.director_performer_partnerships(warehouse(spark, feeds_dir))
+
+
+def bridge_person_known_for(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One row per person and known title that the name feed lists for them."""
+    wh = warehouse(spark, feeds_dir)
+    listed = charts.known_for_tokens(read_feed_tables(spark, feeds_dir).name_basics)
+    LOG.info("listed titles that are unknown: %d", listed.join(wh.dim_title, "tconst", "left_anti").count())
+    return _written(spark, "bridge_person_known_for", listed.join(wh.dim_title, "tconst", "left_semi").select("nconst", "tconst"))
+
+
 def json_export(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Genre engagement written as JSON lines, read back as one JSON text per row."""
     out = scratch_path(spark, "json_export")
@@ -483,14 +549,26 @@ def refresh_then_reports(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-# Files of the feeds folder that carry ratings lines.
-RATING_LINE_FILES = "rating_lines*.parquet"
+RATING_LINES = "rating_lines.parquet"
+
+
+def _rating_source(spark: SparkSession, feeds_dir: str) -> dict[str, str | None]:
+    """Where to stream ratings lines from.
+
+    A table that Spark wrote is a folder of files and is streamed as such. A stream cannot
+    start from a single file, so that is picked from the feeds folder by its name.
+    """
+    path = f"{feeds_dir.rstrip('/')}/{RATING_LINES}"
+    files = spark.read.schema(feed_schema("rating_lines")).parquet(path).inputFiles()
+    if any(f.endswith(f"/{RATING_LINES}") for f in files):
+        return {"source": feeds_dir, "file_pattern": RATING_LINES}
+    return {"source": path, "file_pattern": None}
 
 
 def rating_stream_latest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Stream the ratings lines and keep the latest rating per title."""
     root = scratch_path(spark, "rating_stream")
-    wait_all(run_rating_stream(spark, feeds_dir, root, file_pattern=RATING_LINE_FILES))
+    wait_all(run_rating_stream(spark, root=root, **_rating_source(spark, feeds_dir)))
     return latest_ratings_result(spark, root)
 
 
@@ -498,8 +576,8 @@ def streaming_genre_votes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per-genre vote totals maintained from the ratings stream, corrections replacing."""
     root = scratch_path(spark, "genre_vote_stream")
     feeds = read_feed_tables(spark, feeds_dir)
-    wait_all(run_rating_stream(spark, feeds_dir, root, title_basics=feeds.title_basics,
-                               file_pattern=RATING_LINE_FILES))
+    wait_all(run_rating_stream(spark, root=root, title_basics=feeds.title_basics,
+                               **_rating_source(spark, feeds_dir)))
     return genre_totals_result(spark, root)
 
 

@@ -15,6 +15,8 @@ lineage, and iterations stop when nothing changes.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,7 @@ def _edges(credits: DataFrame, person: str, item: str) -> DataFrame:
     return credits.select(F.col(person).alias("p"), F.col(item).alias("t")).distinct()
 
 
-def connected_components(credits: DataFrame, person: str = "nconst", item: str = "tconst",
-                         max_iterations: int = 200) -> DataFrame:
+def connected_components(credits: DataFrame, person: str = "nconst", item: str = "tconst") -> DataFrame:
     """(person, component): component is the smallest person key connected to it.
 
     Min-label propagation over the bipartite graph with pointer jumping: after each
@@ -39,7 +40,7 @@ def connected_components(credits: DataFrame, person: str = "nconst", item: str =
     edges = _edges(credits, person, item).checkpoint(eager=True)
     labels = edges.select("p").distinct().select("p", F.col("p").alias("label"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_iterations):
+    while True:
         item_label = edges.join(labels, "p").groupBy("t").agg(F.min("label").alias("tl"))
         via_items = edges.join(item_label, "t").groupBy("p").agg(F.min("tl").alias("nl"))
         step = labels.join(via_items, "p", "left").select(
@@ -55,11 +56,9 @@ def connected_components(credits: DataFrame, person: str = "nconst", item: str =
         labels = jumped
         if changed == 0:
             return labels.select(F.col("p").alias(person), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_iterations} iterations")
 
 
-def hop_distances(credits: DataFrame, source: str, person: str = "nconst", item: str = "tconst",
-                  max_iterations: int = 1000) -> DataFrame:
+def hop_distances(credits: DataFrame, source: str, person: str = "nconst", item: str = "tconst") -> DataFrame:
     """(person, distance): fewest co-credit links from ``source``; unreachable people absent.
 
     Breadth-first search by frontier: the frontier's titles, then those titles'
@@ -74,7 +73,7 @@ def hop_distances(credits: DataFrame, source: str, person: str = "nconst", item:
     seen_items = spark.createDataFrame([], "t string")
     if visited.limit(1).count() == 0:
         return spark.createDataFrame([], f"{person} string, distance int")
-    for depth in range(1, max_iterations + 1):
+    for depth in count(1):
         items = edges.join(frontier, "p", "left_semi").select("t").distinct()
         items = items.join(seen_items, "t", "left_anti").checkpoint(eager=True)
         people = edges.join(items, "t", "left_semi").select("p").distinct()

@@ -1,4 +1,4 @@
-"""Generic key operators: surrogate keys, key-set joins and size-checked broadcasts."""
+"""Generic key operators: surrogate keys and key-set joins."""
 
 from __future__ import annotations
 
@@ -44,47 +44,3 @@ def semi_join(df: DataFrame, keys: DataFrame, on: str | list[str] | Column) -> D
 def anti_join(df: DataFrame, keys: DataFrame, on: str | list[str] | Column) -> DataFrame:
     """Rows of ``df`` whose key does not occur in ``keys``."""
     return df.join(keys, on, "left_anti")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    The check runs a bounded count (it stops reading after ``max_rows + 1`` rows per
-    partition's share); above the bound the frame is returned unchanged and the
-    join is planned as a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# A key with at least this many rows on the large side of a join is treated as hot.
-HOT_KEY_ROWS = 1_000_000
-
-
-def hot_key_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                 hot_rows: int | None = None, counts_from: DataFrame | None = None) -> DataFrame:
-    """Join ``big`` to ``dim`` (unique on ``key``) without sending a hot key to one task.
-
-    Keys with at least ``hot_rows`` rows in ``big`` are found by a grouped count (a
-    map-side partial aggregate, so the count itself never gathers a key's rows).
-    There are at most rows / ``hot_rows`` such keys, which bounds the broadcast of
-    their keys and of their ``dim`` rows. Hot rows are joined to that broadcast in
-    place, without a shuffle; all other rows take an ordinary shuffle join. The
-    result equals ``big.join(dim, key, how)`` for ``inner`` and ``left`` joins.
-
-    ``counts_from`` (a frame with the key column whose rows include ``big``'s, such
-    as the table ``big`` was filtered from) lets the counting read a cheaper input;
-    the bound on hot keys then holds for its row count.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"unsupported join type {how!r}")
-    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
-    source = big if counts_from is None else counts_from
-    hot = F.broadcast(
-        source.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= hot_rows).select(key)
-    )
-    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
-    hot_part = big.join(hot, key, "left_semi").join(hot_dim, key, how)
-    cold_part = big.join(hot, key, "left_anti").join(dim, key, how)
-    return hot_part.unionByName(cold_part)

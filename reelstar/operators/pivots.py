@@ -69,7 +69,7 @@ def votes_pivot(ranked: DataFrame, n: int = 10, period: str = "time_period",
     periods = ranked.select(period).distinct()
     grid = periods.select(period, F.explode(F.array(*[F.lit(c) for c in chosen])).alias(label)) \
         if chosen else periods.select(period, F.lit(None).cast("string").alias(label)).limit(0)
-    values = ranked.select(period, label, value)
+    values = ranked.select(period, label, value, F.lit(True).alias("_found"))
     return grid.join(values, [period, label], "left").select(
-        period, label, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value)
+        period, label, F.when(F.col("_found"), F.col(value)).otherwise(F.lit(0)).cast("bigint").alias(value)
     )

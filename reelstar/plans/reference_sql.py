@@ -17,7 +17,7 @@ def _lit(s: str) -> str:
 
 
 _TOKENS = ", ".join(_lit(t) for t in NULL_TOKENS)
-_NUM = NUMBER_PATTERN.strip("^$")
+_NUM = NUMBER_PATTERN.removeprefix("^").removesuffix(r"\z")
 _STRIP = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 

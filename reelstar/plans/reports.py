@@ -31,7 +31,6 @@ from reelstar.operators.filters import (
     series_name_predicate,
     where_columns,
 )
-from reelstar.operators.keys import hot_key_join
 from reelstar.operators.ranking import top_k, top_n_per_group
 from reelstar.operators.stats import (
     chi_square_test,
@@ -188,16 +187,15 @@ def association_cells(wh, filters: ReportFilters = NO_FILTERS,
                       time_granularity: str | None = None,
                       group_by: list | None = None) -> DataFrame:
     """Observed (genre, rating bin, period) counts; each (title, genre) pair is one observation."""
-    g = check_granularity(time_granularity)
-    rows = title_rows(wh, time_join=True, genre_join=True, with_title=needs_title(filters, group_by))
+    _, level, others = _split_group_by(group_by)
+    others = [k for k in others if k != "rating_bin"]
+    g = check_granularity(time_granularity or level)
+    rows = title_rows(wh, time_join=True, genre_join=True, with_title=needs_title(filters, others))
     rows = _filtered(rows, filters)
     rows = rows.withColumn("rating_bin", rating_bin("averageRating")).withColumn(
         "time_period", period_column(g)
     ).withColumn("genre", F.col("genreName"))
-    keys, names = _group_keys(rows, group_by, ["genre", "rating_bin", "time_period"])
-    for need in ("genre", "rating_bin", "time_period"):
-        if need not in names:
-            keys.append(F.col(need))
+    keys = ["genre", "rating_bin", "time_period", *_group_keys(rows, others, [])[0]]
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("observed"))
 
 
@@ -296,6 +294,8 @@ def person_performance(wh, job_category: str, filters: ReportFilters = NO_FILTER
     join_time = group_by_time or filters.has_year_bound or bool(fields & CALENDAR_FIELDS)
 
     credits = wh.credits_in_category(job_category).select("tconst", "nconst")
+    if "primaryName" in fields:
+        credits = wh.with_names(credits)
     rows = credits.join(title_rows(wh, join_time, join_genre, needs_title(filters, extra)), "tconst")
     if genre_filter and count_titles_once and not group_by_genre:
         matching = _genres(wh).filter(F.collate("genreName", "UNICODE_CI_AI").isin(*filters.genre_list))
@@ -310,6 +310,7 @@ def person_performance(wh, job_category: str, filters: ReportFilters = NO_FILTER
     if g is not None:
         rows = rows.withColumn("time_period", period_column(g))
         keys.append("time_period")
+    groups = keys[1:]
     rows, extra_names = _with_extra_keys(rows, extra)
     keys += extra_names
     agg = rows.groupBy(*keys).agg(
@@ -319,14 +320,11 @@ def person_performance(wh, job_category: str, filters: ReportFilters = NO_FILTER
     if min_titles:
         agg = agg.filter(F.col("total_titles") >= int(min_titles))
     order = [F.col("avg_rating").desc(), F.col("total_titles").desc(), F.col("nconst").asc()]
-    groups = keys[1:]
-    if groups:
-        ranked = top_n_per_group(agg, groups, order, per_group)
-    else:
-        ranked = F.broadcast(top_k(agg, order, limit))
-    named = wh.with_names(ranked)
-    cols = ["nconst", "primaryName", *groups, "avg_rating", "total_titles"]
-    return named.select(*cols, *(["rn"] if groups else []))
+    order += [F.col(k).asc() for k in extra_names]
+    ranked = top_n_per_group(agg, groups, order, per_group) if groups else top_k(agg, order, limit)
+    cols = ["nconst", "primaryName", *keys[1:], "avg_rating", "total_titles"]
+    named = wh.with_names(ranked).select(*cols, *(["rn"] if groups else []))
+    return named.orderBy(*groups, "rn") if groups else named.orderBy(*order)
 
 
 # ---------------------------------------------------------- genre engagement
@@ -347,14 +345,17 @@ def genre_engagement(wh, filters: ReportFilters = NO_FILTERS,
         rows = rows.withColumn("time_period", period_column(g))
     default = ["genreName"] + (["time_period"] if g is not None else [])
     keys, key_names = _group_keys(rows, group_by, default)
+    if g is not None and "time_period" not in key_names:
+        keys.append(F.col("time_period"))
+        key_names.append("time_period")
     agg = rows.groupBy(*keys).agg(
         F.sum("numVotes").cast("bigint").alias("total_votes"),
         F.count_distinct("tconst").alias("title_count"),
         mean_whole("numVotes").alias("avg_votes_per_title"),
         mean_rating("averageRating").alias("avg_rating"),
     )
-    if g is not None and not group_by:
-        order = [F.col("total_votes").desc(), F.col("genreName").asc()]
+    if g is not None:
+        order = [F.col("total_votes").desc()] + [F.col(k).asc() for k in key_names if k != "time_period"]
         return top_n_per_group(agg, ["time_period"], order, per_period)
     order = [F.col("total_votes").desc()] + [F.col(k).asc() for k in key_names]
     return top_k(agg, order, limit)
@@ -389,9 +390,7 @@ def episode_rows(wh, time_join: bool, genre_join: bool) -> DataFrame:
         .join(own, "episodeTconst")
         .join(fact, "episodeTconst")
     )
-    # One series can hold a large share of all episodes: join its rows in place.
-    rows = hot_key_join(episodes, parent, "parentTconst",
-                        counts_from=wh.dim_episode.select("parentTconst"))
+    rows = episodes.join(parent, "parentTconst")
     if time_join:
         rows = rows.join(_time(wh), "timeKey")
     if genre_join:
@@ -445,8 +444,9 @@ def tv_engagement(wh, tv_level: str = "series", filters: ReportFilters = NO_FILT
     if g is not None:
         rows = rows.withColumn("time_period", period_column(g))
         groups.append("time_period")
+    own = {"series": (), "season": ("seasonNumber",), "episode": ("seasonNumber", "episodeNumber")}[tv_level]
+    extra = [k for k in extra if not (isinstance(k, str) and k.split(".", 1)[-1] in own)]
     rows, extra_names = _with_extra_keys(rows, extra, TV_ALIASES)
-    groups += [n for n in extra_names if n not in groups]
 
     if tv_level == "series":
         keys = [F.col("parentTconst").alias("series_id"), "series_title"]
@@ -472,13 +472,14 @@ def tv_engagement(wh, tv_level: str = "series", filters: ReportFilters = NO_FILT
     if keys is None:
         out = rows.select(
             "episodeTconst", "episode_title", "series_title", "seasonNumber", "episodeNumber",
-            *groups,
+            *groups, *extra_names,
             F.col("numVotes").cast("bigint").alias("total_votes"),
             F.col("averageRating").cast("double").alias("avg_rating"),
         )
     else:
-        out = rows.groupBy(*keys, *groups).agg(*measures)
-    order = [F.col("total_votes").desc_nulls_last()] + [F.col(k).asc_nulls_first() for k in key_order]
+        out = rows.groupBy(*keys, *groups, *extra_names).agg(*measures)
+    order = [F.col("total_votes").desc_nulls_last()] + [
+        F.col(k).asc_nulls_first() for k in [*key_order, *extra_names]]
     if groups:
         return top_n_per_group(out, groups, order, per_group)
     return top_k(out, order, limit)

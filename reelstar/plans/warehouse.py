@@ -28,7 +28,7 @@ from reelstar.functions.columns import (
     text_eq,
     to_int,
 )
-from reelstar.operators.keys import anti_join, broadcast_if_small, dense_keys, hot_key_join, semi_join
+from reelstar.operators.keys import anti_join, dense_keys, semi_join
 from reelstar.schemas import (
     FIRST_YEAR,
     LAST_YEAR,
@@ -75,8 +75,7 @@ class Warehouse:
     @property
     def title_genres(self) -> DataFrame:
         """(tconst, genreName) pairs: the genre bridge with names resolved."""
-        genres = broadcast_if_small(self.dim_genre, GENRE_BROADCAST_ROWS)
-        return self.bridge_title_genre.join(genres, "genreKey").select("tconst", "genreName")
+        return self.bridge_title_genre.join(self.dim_genre, "genreKey").select("tconst", "genreName")
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Warehouse":
@@ -180,14 +179,13 @@ def build_dim_person(name_basics: DataFrame, title_crew: DataFrame,
 def build_dim_episode(title_episode: DataFrame, dim_title: DataFrame) -> DataFrame:
     """Episodes that are known titles; an unknown parent is blanked, not dropped.
 
-    One long-running series can be the parent of a large share of all episodes, so
-    the parent lookup is a hot-key join.
+    One long-running series can be the parent of a large share of all episodes; no
+    later step needs its rows together, so adaptive execution may split the lookup.
     """
     titles = dim_title.select("tconst")
     episodes = semi_join(title_episode, titles, "tconst").withColumnRenamed("tconst", "episodeTconst")
     parents = titles.select(F.col("tconst").alias("parentTconst"), F.lit(True).alias("_known"))
-    return hot_key_join(episodes, parents, "parentTconst", "left",
-                        counts_from=title_episode.select("parentTconst")).select(
+    return episodes.join(parents, "parentTconst", "left").select(
         "episodeTconst",
         F.when(F.col("_known"), F.col("parentTconst")).alias("parentTconst"),
         to_int("seasonNumber").alias("seasonNumber"),
@@ -197,14 +195,9 @@ def build_dim_episode(title_episode: DataFrame, dim_title: DataFrame) -> DataFra
 
 # ------------------------------------------------------------------- bridges
 
-# Upper bound on genre names for a broadcast lookup; above it the join shuffles.
-GENRE_BROADCAST_ROWS = 100_000
-
-
 def build_bridge_title_genre(title_basics: DataFrame, dim_genre: DataFrame) -> DataFrame:
     pairs = title_genre_tokens(title_basics).filter(F.col("tconst").isNotNull())
-    genres = broadcast_if_small(dim_genre, GENRE_BROADCAST_ROWS)
-    return pairs.join(genres, "genreName").select("tconst", "genreKey")
+    return pairs.join(dim_genre, "genreName").select("tconst", "genreKey")
 
 
 # Person keys of credits need no lookup against dim_person: dim_person holds every
@@ -320,7 +313,8 @@ class WarehouseBuild:
         A credited key is either in the name feed or gets a placeholder name, so the
         lookup needs only the name feed; the placeholder set is never computed.
         """
-        named = named_people(self.feeds.name_basics)
+        people_keys = people.select("nconst").distinct()
+        named = named_people(self.feeds.name_basics).join(people_keys, "nconst", "left_semi")
         return people.join(named, "nconst", "left").withColumn(
             "primaryName", F.coalesce(F.col("primaryName"), placeholder_name("nconst"))
         )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -67,23 +67,12 @@ def read_feed_tables(spark: SparkSession, folder: str) -> Feeds:
     })
 
 
-def read_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """A tab-separated file read with Spark's CSV reader; quotes are ordinary characters.
-
-    Lines with extra fields are truncated by this reader; :func:`read_tsv_strict`
-    rejects them instead.
-    """
-    return (
-        spark.read.option("sep", "\t").option("header", True).option("quote", "")
-        .option("escape", "").option("inferSchema", False).option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-
-
 def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their file, the start of the file's split they came from, and their order in it."""
     return spark.read.text(path).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
     )
 
@@ -91,42 +80,39 @@ def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_lines_numbered(spark: SparkSession, path: str) -> DataFrame:
     """Raw text lines with their file name and 1-based line number.
 
-    Compressed files are not splittable, so each file is read by one task in order
-    and ``monotonically_increasing_id`` counts up within it; a line's number is its
-    id minus the file's first id. Only one row per file is aggregated and broadcast,
-    so the lines themselves are never shuffled.
+    Each split of a file is read by one task in order, and ``monotonically_increasing_id``
+    counts up within it; a line's number is its place in the split plus the lines of the
+    file's earlier splits. Only one row per split is aggregated, so the lines themselves are
+    never shuffled.
     """
-    raw = _raw_lines(spark, path).withColumn("_task", F.spark_partition_id())
-    starts = raw.groupBy("file_name").agg(
-        F.min("_pos").alias("_start"), F.count_distinct("_task").alias("_tasks")
-    )
-    number = F.when(
-        F.col("_tasks") == 1, F.col("_pos") - F.col("_start") + 1
-    ).otherwise(F.raise_error(F.concat(
-        F.lit("line numbers need each ratings file read by one task (a compressed file): "),
-        F.col("file_name"),
-    )))
-    return raw.join(F.broadcast(starts), "file_name").select(
-        "file_name", number.cast("bigint").alias("line_no"), "line"
+    raw = _raw_lines(spark, path)
+    splits = raw.groupBy("file_name", "_split").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return raw.join(starts, ["file_name", "_split"]).select(
+        "file_name", (F.col("_before") + F.col("_pos") - F.col("_start") + 1).cast("bigint").alias("line_no"), "line"
     )
 
 
 def read_tsv_strict(spark: SparkSession, path: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """(rows, rejected): a tab-separated feed with columns selected by header name.
 
-    Each file's header line is found by its first field (the key column's name,
-    which no data line carries) and joined back by file name, one row per file.
-    A line with more fields than its header is rejected with its field count; a
-    shorter line keeps its present fields and reads the rest as null.
+    A file's first line is its header, in any column order; reading fails if a column
+    is missing from it. A line with more fields than its header is rejected with its
+    field count; a shorter line keeps its present fields and reads the rest as null.
     """
     raw = _raw_lines(spark, path).withColumn("_f", F.split("line", "\t", -1))
-    is_header = F.get(F.col("_f"), 0) == F.lit(columns[0])
-    headers = raw.filter(is_header).groupBy("file_name").agg(F.first("_f").alias("_h"))
-    body = raw.filter(~is_header).join(F.broadcast(headers), "file_name")
+    place = F.struct("_split", "_pos")
+    headers = raw.groupBy("file_name").agg(F.min_by("_f", place).alias("_h"), F.min(place).alias("_first"))
+    body = raw.join(F.broadcast(headers), "file_name").filter(place != F.col("_first"))  # one row per file
     counted = body.withColumn("field_count", F.size("_f")).withColumn("_width", F.size("_h"))
-    rows = counted.filter(F.col("field_count") <= F.col("_width")).select(*[
-        F.get(F.col("_f"), F.array_position(F.col("_h"), c).cast("int") - 1).alias(c) for c in columns
-    ])
+
+    def field(name: str) -> F.Column:
+        at = F.array_position("_h", name).cast("int")
+        missing = F.raise_error(F.concat(F.lit(f"no column {name} in "), F.col("file_name"))).cast("int")
+        return F.get("_f", F.when(at > 0, at - 1).otherwise(missing)).alias(name)
+
+    rows = counted.filter(F.col("field_count") <= F.col("_width")).select(*map(field, columns))
     rejected = counted.filter(F.col("field_count") > F.col("_width")).select(
         "file_name", "line", F.col("field_count").cast("int").alias("field_count")
     )

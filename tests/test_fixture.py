@@ -125,8 +125,8 @@ def test_unknown_options_raise(wh):
 
 def test_caller_grouping_keys(wh):
     by_type = rows(reports.person_performance(wh, "director", group_by=["dtl.titleType"]),
-                   "nconst", "titleType", "avg_rating", "total_titles", "rn")
-    assert by_type == [("nm01", "movie", 5.3, 3, 2), ("nm03", "movie", 8.0, 1, 1)]
+                   "nconst", "titleType", "avg_rating", "total_titles")
+    assert by_type == [("nm01", "movie", 5.3, 3), ("nm03", "movie", 8.0, 1)]
     by_season = [(r["series_id"], r["seasonNumber"], r["total_votes"]) for r in
                  reports.tv_engagement(wh, "series", group_by=["de.seasonNumber"]).collect()]
     assert sorted(by_season, key=str) == sorted([("tt05", None, 60), ("tt05", 1, 40)], key=str)

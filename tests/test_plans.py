@@ -69,35 +69,8 @@ def test_hot_series_join_is_split(spark, sf001):
                 spark.conf.set(k, v)
 
 
-def test_hot_key_join_equals_plain_join(spark):
-    from reelstar.operators.keys import hot_key_join
-    from tests.compare import multiset
-
-    # Invented rows: key "hot" holds most rows; "gone" has no dimension row.
-    big = spark.createDataFrame([("hot", i) for i in range(50)] + [("a", 1), ("b", 2), ("gone", 3)],
-                                "k string, v int")
-    dim = spark.createDataFrame([("hot", "H"), ("a", "A"), ("b", "B"), ("unused", "U")], "k string, name string")
-    for how in ("inner", "left"):
-        got = hot_key_join(big, dim, "k", how, hot_rows=10)
-        assert multiset(got.select("k", "v", "name").collect()) == \
-            multiset(big.join(dim, "k", how).select("k", "v", "name").collect())
-    plan = hot_key_join(big, dim, "k", "inner", hot_rows=10)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-
-
-def test_series_reports_with_hot_series(spark, sf001, monkeypatch):
-    """With the threshold lowered so the long-running series counts as hot, the
-    series reports and the episode dimension are unchanged."""
-    from reelstar.operators import keys
-    from reelstar.plans import reference_sql as sql
-    from reelstar.plans.warehouse import build_warehouse
-    from reelstar.sources.feeds import read_feed_tables
+def test_series_report_reads_episodes_once(spark, sf001):
     from reelstar.plans import reports
-    from tests.compare import assert_same_rows
-
-    monkeypatch.setattr(keys, "HOT_KEY_ROWS", 50)
-    wh = build_warehouse(spark, read_feed_tables(spark, sf001))
-    assert_same_rows(wh.dim_episode, sql.DIM_EPISODE_SQL, sf001)
-    assert_same_rows(reports.tv_engagement(wh, "series"), sql.TV_SERIES_ENGAGEMENT_SQL, sf001)
-    text = reports.tv_engagement(wh, "season")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in text
+
+    text = reports.tv_engagement(jobs.warehouse(spark, sf001), "series")._jdf.queryExecution().executedPlan().toString()
+    assert text.count("title_episode.parquet") <= 2

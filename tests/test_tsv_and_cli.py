@@ -78,24 +78,3 @@ def test_over_long_and_short_lines(spark, scratch):
     got = sorted(tuple(r) for r in rows.collect())
     assert got == [("tt1", "tt9", "1", "3"), ("tt3", "tt9", None, None)]
     assert [(r["line"], r["field_count"]) for r in rejected.collect()] == [("tt2\ttt9\t4\t1\textra", 5)]
-
-
-def test_split_ratings_file_fails_loudly(spark, scratch):
-    import pytest
-    from reelstar.sources.feeds import read_lines_numbered
-
-    path = f"{scratch}/ratings.tsv"
-    # Invented lines: an uncompressed file large enough to be split across tasks.
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write("tconst\taverageRating\tnumVotes\n")
-        for i in range(20000):
-            fh.write(f"tt{i:07d}\t7.0\t{i}\n")
-    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
-    try:
-        with pytest.raises(Exception, match="one task"):
-            read_lines_numbered(spark, path).collect()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    lines = read_lines_numbered(spark, path).orderBy("line_no").limit(2).collect()
-    assert [r["line_no"] for r in lines] == [1, 2]

@@ -85,16 +85,19 @@ class LanguageModel:
 
 def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     """One-versus-rest kernel ridge regression on Nyström features; each language weighs the same."""
-    rows, known = presence(texts)
-    rows, labels = rows[known], np.array(languages, object)[known]
+    lettered = [i for i, text in enumerate(texts) if len(grams_of(text))]
+    texts, labels = [texts[i] for i in lettered], np.array([languages[i] for i in lettered], object)
     names = tuple(sorted(set(labels)))
     if not names:
         return LanguageModel((), np.zeros((BUCKETS, 0), np.float32))
-    marks = rows[np.concatenate([np.flatnonzero(labels == n)[:LANDMARKS_PER_LANGUAGE] for n in names])]
+    chosen = np.concatenate([np.flatnonzero(labels == n)[:LANDMARKS_PER_LANGUAGE] for n in names])
+    marks = presence([texts[i] for i in chosen])[0]
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6 * values[-1]
     root = vectors[:, good] / np.sqrt(values[good])
-    features = (rows @ marks.T) @ root
+    # Presence vectors are long: only a few texts have theirs in memory at a time.
+    likeness = [presence(texts[at:at + _ROWS])[0] @ marks.T for at in range(0, len(texts), _ROWS)]
+    features = np.concatenate(likeness) @ root
     targets = np.where(labels[:, None] == np.array(names, object)[None, :], 1.0, -1.0)
     share = np.array([1 / (labels == n).sum() for n in labels])[:, None] * len(labels) / len(names)
     inner = features.T @ (features * share) + RIDGE * len(labels) * np.eye(features.shape[1]) / len(marks)

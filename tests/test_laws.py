@@ -15,7 +15,7 @@ from tests.compare import multiset
 
 def test_rollup_levels_add_up(spark, sf001):
     rows = jobs.genre_votes_rollup(spark, sf001).collect()
-    calendar = {r["year"]: (r["decade"], r["era"]) for r in jobs.dim_time(spark, sf001).collect()}
+    calendar = {r["year"]: (r["decade"], r["era"]) for r in jobs.warehouse(spark, sf001).dim_time.collect()}
     totals = defaultdict(lambda: [0, 0])
     direct = {}
     for r in rows:

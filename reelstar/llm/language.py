@@ -105,6 +105,10 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     return LanguageModel(names, (marks.T @ coefficients).astype(np.float32))
 
 
+def _by_language(numbers: dict[str, int]) -> F.Column:
+    return F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))[F.col("lang")]
+
+
 def training_sample(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> pd.DataFrame:
     """Up to ``per_language`` labelled whole texts of each language, chosen by a hash of their ids.
 
@@ -113,14 +117,17 @@ def training_sample(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) ->
     order = F.xxhash64("doc_id", F.octet_length("text"))
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
         "lang", "text", order.alias("place"))
-    ranked = labelled.select("lang", "place").distinct().withColumn(
+    places = labelled.select("lang", "place").distinct()
+    counts = {r["lang"]: r["count"] for r in places.groupBy("lang").count().collect()}  # one number per language
+    if not counts:
+        return pd.DataFrame({"lang": [], "text": []})
+    # Hashes are even, so the lowest ones lie in a known range: a frequent language need not be ranked whole.
+    ranges = {lang: min(2**63 - 1, (2**65 * per_language) // n - 2**63) for lang, n in counts.items()}
+    ranked = places.filter(F.col("place") <= _by_language(ranges)).withColumn(
         "n", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
     last = ranked.filter(F.col("n") <= per_language).groupBy("lang").agg(F.max("place").alias("last"))
-    limits = {r["lang"]: r["last"] for r in last.collect()}  # one number per language
-    if not limits:
-        return pd.DataFrame({"lang": [], "text": []})
-    within = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("lang")]
-    chosen = labelled.filter(F.col("place") <= within).dropDuplicates(["lang", "place"])
+    limits = {r["lang"]: r["last"] for r in last.collect()}
+    chosen = labelled.filter(F.col("place") <= _by_language(limits)).dropDuplicates(["lang", "place"])
     return chosen.orderBy("lang", "place").select("lang", "text").toPandas()
 
 

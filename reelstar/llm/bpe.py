@@ -107,7 +107,7 @@ class Encoder(dict):
     As a mapping it remembers the ids of recent short pieces, up to ``remembered`` of them.
     """
 
-    remembered = 350_000
+    remembered = 250_000
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
@@ -120,7 +120,7 @@ class Encoder(dict):
         if len(piece) <= 64:
             if len(self) >= self.remembered:
                 self.clear()
-            self[piece] = ids
+            self[piece] = tuple(ids)
         return ids
 
     def _merged(self, data: bytes) -> list[int]:
@@ -228,6 +228,12 @@ def _encoder(source: str) -> Encoder:
     return Encoder(Vocabulary(source))
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(source: str) -> np.ndarray:
+    """All that decoding needs of a vocabulary."""
+    return Vocabulary(source).bytes_of
+
+
 def read_vocabulary(df: DataFrame, path: str):
     """The vocabulary file's text, read by the Spark driver and shared with the executors.
 
@@ -280,7 +286,7 @@ def decode_column(df: DataFrame, vocabulary_path: str, ids: str = "ids", text: s
     source = read_vocabulary(df, vocabulary_path)
 
     def convert():
-        tokens = _encoder(source.value).v.bytes_of
+        tokens = _token_bytes(source.value)
 
         def text_of(found) -> str:
             return "".join(decode(found.values.to_numpy(zero_copy_only=False), tokens)) if found.is_valid else ""

@@ -141,16 +141,17 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, or one without letters, is ``und`` with score 0.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(frames):
-        for frame in frames:
-            names, scores = shared.value.predict(frame["text"].to_numpy())
-            yield frame.assign(lang_pred=names, score=scores)
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        names, scores = shared.value.predict(texts.to_numpy())
+        return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return docs.select(*kept).mapInPandas(run, schema)
+    # Only texts travel to Python. Marked so that a filter on the result does not run it twice.
+    found = docs.select(F.struct("*").alias("doc"), predict.asNondeterministic()("text").alias("found"))
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")]
+    return found.select(*kept, "found.lang_pred", "found.score")
 
 
 def held_out() -> F.Column:

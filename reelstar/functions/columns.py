@@ -195,6 +195,15 @@ def mean_rating(c: str | Column) -> Column:
     return F.avg(col_of(c).cast(RATING_TYPE)).cast("double")
 
 
+def mean_of_sums(total: str, count: str) -> Column:
+    """The same mean from partial sums and counts of ratings.
+
+    The casts leave the quotient enough places to be rounded only once.
+    """
+    quotient = F.sum(total).cast("decimal(18,1)") / F.sum(count).cast("decimal(18,0)")
+    return F.round(quotient, 5).cast("double")
+
+
 def mean_whole(c: str | Column) -> Column:
     """Mean of integers, rounded half up to 4 places, as a double; nulls are ignored."""
     return F.avg(col_of(c).cast("decimal(20,0)")).cast("double")
@@ -218,6 +227,12 @@ def name_or_key(name: str | Column, key: str | Column) -> Column:
     return F.when(name.isNull() | (name == ""), col_of(key)).otherwise(name)
 
 
+def season_label(series_title: str | Column, season: str | Column) -> Column:
+    """'<series> S01'; the title alone for a null season."""
+    code = two_digit_code("S", season)
+    return F.concat(F.coalesce(col_of(series_title), F.lit("")), F.when(code != "", F.lit(" ")).otherwise(F.lit("")), code)
+
+
 def episode_label(series_title: str | Column, season: str | Column,
                   episode: str | Column) -> Column:
     """'<series> S01E02'; a null season or episode leaves out its letter and digits."""

@@ -19,12 +19,14 @@ from reelstar.functions.columns import (
     na_text,
     name_or_key,
     rating_bin,
+    season_label,
 )
 from reelstar.operators import graph, pivots, sketches
 from reelstar.operators.filters import Condition, ReportFilters
 from reelstar.operators.ranking import period_ordinal, with_position
 from reelstar.plans import charts, model, quality, refresh, reports
 from reelstar.plans.warehouse import (
+    Warehouse,
     WarehouseBuild,
     build_inferred_members,
     build_warehouse,
@@ -410,14 +412,19 @@ def bad_value_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.bad_value_counts(read_feed_tables(spark, feeds_dir))
 
 
+def _written_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
+    """The eight tables, built and written once, for jobs that read them many times."""
+    return refresh.write_version(spark, warehouse(spark, feeds_dir), scratch_path(spark, "audited"))
+
+
 def key_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Primary-key, unique and not-null violations of the warehouse tables."""
-    return quality.key_audit(warehouse(spark, feeds_dir))
+    return quality.key_audit(_written_warehouse(spark, feeds_dir))
 
 
 def foreign_key_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Dangling references of the warehouse tables' foreign keys."""
-    return quality.foreign_key_audit(warehouse(spark, feeds_dir))
+    return quality.foreign_key_audit(_written_warehouse(spark, feeds_dir))
 
 
 # -------------------------------------------------------- pivots and display
@@ -478,15 +485,13 @@ def person_name_search(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def tv_chart_labels(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Label and votes of each bar in the charts of the top series and the top seasons."""
     wh = warehouse(spark, feeds_dir)
-    season = F.coalesce(F.concat(F.lit(" S"), F.when(F.col("seasonNumber") < 10, F.lit("0")).otherwise(F.lit("")),
-                                 F.col("seasonNumber").cast("string")), F.lit(""))
     votes = F.col("total_votes").desc_nulls_last()
     series = with_position(reports.tv_engagement(wh, "series"), [votes, F.col("series_id").asc()]).select(
         F.lit("series").alias("level"), "position", "series_id", F.col("series_title").alias("label"), "total_votes")
     seasons = with_position(reports.tv_engagement(wh, "season"), [
         votes, F.col("parentTconst").asc(), F.col("seasonNumber").asc_nulls_first()]).select(
         F.lit("season").alias("level"), "position", F.col("parentTconst").alias("series_id"),
-        F.concat("series_title", season).alias("label"), "total_votes")
+        season_label("series_title", "seasonNumber").alias("label"), "total_votes")
     return series.unionByName(seasons)
 
 

@@ -28,60 +28,34 @@ NOT_SIGNIFICANT = "No significant association detected"
 # ------------------------------------------------------- chi-square quantile
 
 
-def _lower_regularized_gamma(a: float, x: float) -> float:
-    """P(a, x), by the power series below a + 1 and a continued fraction above."""
-    if x <= 0.0:
-        return 0.0
-    log_prefix = a * math.log(x) - x - math.lgamma(a)
-    if x < a + 1.0:
-        term = 1.0 / a
-        total = term
-        k = a
-        for _ in range(10_000):
-            k += 1.0
-            term *= x / k
-            total += term
-            if abs(term) < abs(total) * 1e-16:
-                break
-        return total * math.exp(log_prefix)
-    # Upper tail Q(a, x) by Lentz's continued fraction; P = 1 - Q.
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < 1e-16:
-            break
-    return 1.0 - math.exp(log_prefix) * h
-
-
-def chi2_quantile(p: float, dof: float) -> float:
-    """The p-quantile of the chi-square distribution with ``dof`` degrees, by bisection."""
-    if dof is None or dof <= 0 or not (0.0 < p < 1.0):
-        return float("nan")
-    a = dof / 2.0
-    lo, hi = 0.0, max(1.0, dof)
-    while _lower_regularized_gamma(a, hi / 2.0) < p:
-        lo, hi = hi, hi * 2.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if _lower_regularized_gamma(a, mid / 2.0) < p:
-            lo = mid
+def chi2_tail(x: float, dof: int) -> float:
+    """The chance that a chi-square variable with a whole number of degrees exceeds ``x``.
+
+    For whole degrees the tail is a finite sum of Poisson-like terms; an odd number adds
+    the tail of the normal distribution. Terms are built in logarithms, so none overflows.
+    """
+    half = x / 2
+    if half <= 0:
+        return 1.0
+    odd = dof % 2
+    powers = (k + odd / 2 for k in range(dof // 2))
+    terms = (math.exp(p * math.log(half) - half - math.lgamma(p + 1)) for p in powers)
+    return math.fsum(terms) + (math.erfc(math.sqrt(half)) if odd else 0.0)
+
+
+def chi2_quantile(p: float, dof: int) -> float:
+    """The p-quantile of the chi-square distribution, halved down to neighbouring floats."""
+    if dof is None or dof <= 0 or not 0 < p < 1:
+        return math.nan
+    low, high = 0.0, float(dof)
+    while chi2_tail(high, dof) > 1 - p:
+        low, high = high, 2 * high
+    while low < (middle := (low + high) / 2) < high:
+        if chi2_tail(middle, dof) > 1 - p:
+            low = middle
         else:
-            hi = mid
-        if hi - lo <= 1e-12 * max(1.0, hi):
-            break
-    return (lo + hi) / 2.0
+            high = middle
+    return high
 
 
 def critical_value_udf(alpha: float):
@@ -103,7 +77,7 @@ def critical_value_udf(alpha: float):
                 continue
             k = int(k)
             if k not in cache:
-                cache[k] = chi2_quantile(1.0 - alpha, float(k))
+                cache[k] = chi2_quantile(1.0 - alpha, k)
             out[i] = cache[k]
         return pd.Series(out)
 

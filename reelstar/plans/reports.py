@@ -14,12 +14,13 @@ person dimension joins only the rows that are returned.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.functions.columns import mean_rating, mean_whole, rating_bin
+from reelstar.functions.columns import mean_of_sums, mean_rating, mean_whole, rating_bin
 from reelstar.operators.filters import (
     NO_FILTERS,
     FilterColumns,
@@ -132,8 +133,7 @@ def _filtered(rows: DataFrame, filters: ReportFilters, extra: Iterable[Column] =
               apply_genres: bool = True) -> DataFrame:
     preds = common_predicates(filters, cols, apply_genres=apply_genres)
     preds += where_columns(rows, filters.where, {**FIELD_ALIASES, **(aliases or {})})
-    preds += [p for p in extra if p is not None]
-    return apply_all(rows, preds)
+    return apply_all(rows, preds + list(extra))
 
 
 def _group_keys(rows: DataFrame, group_by: list | None, default: list[str],
@@ -367,32 +367,30 @@ def genre_engagement(wh, filters: ReportFilters = NO_FILTERS,
 TV_LEVELS = ("series", "season", "episode")
 
 
-def episode_rows(wh, time_join: bool, genre_join: bool) -> DataFrame:
-    """Rated episodes of known series: the episode's own title, fact and the parent's title.
-
-    Votes, ratings, years and runtime are the episode's; name, type, end year and
-    genres are the series'. Orphans and unrated episodes drop out.
-    """
+def rated_episodes(wh, time_join: bool) -> DataFrame:
+    """Rated episodes with a known series: the episode's own title, position and fact."""
     own = wh.dim_title.filter(F.col("titleType") == "tvEpisode").select(
         F.col("tconst").alias("episodeTconst"),
         F.col("primaryTitle").alias("episode_title"),
         "runtimeMinutes",
     )
-    parent = wh.dim_title.select(
-        F.col("tconst").alias("parentTconst"),
-        F.col("primaryTitle").alias("series_title"),
-        F.col("titleType").alias("series_titleType"),
-        F.col("endYear").alias("series_endYear"),
-    )
     fact = wh.fact_title_performance.withColumnRenamed("tconst", "episodeTconst")
-    episodes = (
+    rows = (
         wh.dim_episode.filter(F.col("parentTconst").isNotNull())
         .join(own, "episodeTconst")
         .join(fact, "episodeTconst")
     )
-    rows = episodes.join(parent, "parentTconst")
-    if time_join:
-        rows = rows.join(_time(wh), "timeKey")
+    return rows.join(_time(wh), "timeKey") if time_join else rows
+
+
+def series_rows(wh, genre_join: bool) -> DataFrame:
+    """Titles as the series of episodes, once per genre with ``genre_join``."""
+    rows = wh.dim_title.select(
+        F.col("tconst").alias("parentTconst"),
+        F.col("primaryTitle").alias("series_title"),
+        F.col("titleType").alias("series_titleType"),
+        F.col("endYear").alias("series_endYear"),
+    )
     if genre_join:
         rows = rows.join(_genres(wh).withColumnRenamed("tconst", "parentTconst"), "parentTconst")
     return rows
@@ -409,6 +407,41 @@ TV_ALIASES = {
     "de.episodeTconst": "episodeTconst",
 }
 
+SERIES_COLUMNS = ("series_title", "series_titleType", "series_endYear", "genreName")
+
+
+def _of_series(field) -> bool:
+    """Whether a where or grouping field belongs to the series, not to the episode."""
+    return any(name in str(TV_ALIASES.get(field, field) if isinstance(field, str) else field)
+               for name in SERIES_COLUMNS)
+
+
+def _filtered_sides(episodes: DataFrame, series: DataFrame, filters: ReportFilters) -> tuple[DataFrame, DataFrame]:
+    """Episodes and series, each under the filters that concern them."""
+    theirs = tuple(c for c in filters.where if _of_series(c["field"] if isinstance(c, dict) else c.field))
+    own = tuple(c for c in filters.where if c not in theirs)
+    of_episodes = replace(filters, genres=None, title_types=None, where=own)
+    of_series = ReportFilters(genres=filters.genres, title_types=filters.title_types, where=theirs)
+    return (_filtered(episodes, of_episodes, aliases=TV_ALIASES),
+            _filtered(series, of_series, cols=FilterColumns(title_type="series_titleType"), aliases=TV_ALIASES))
+
+
+def _season_sums(episodes: DataFrame, series: DataFrame, own_keys: Iterable[str] = (),
+                 series_keys: Iterable[str] = ()) -> DataFrame:
+    """Votes, ratings and episodes per series, season and further keys of either side.
+
+    Episodes are added up before they meet their series, so that a series with a large
+    share of all episodes is a row per season by then. A series that is listed once per
+    genre counts its votes each time, but not its episodes.
+    """
+    sums = episodes.groupBy(*dict.fromkeys(["parentTconst", "seasonNumber", *own_keys])).agg(
+        F.sum("numVotes").alias("votes"), F.sum("averageRating").alias("ratings"),
+        F.count("averageRating").alias("rated"), F.count_distinct("episodeTconst").alias("episodes"))
+    keys = dict.fromkeys(["parentTconst", "series_title", "seasonNumber", *own_keys, *series_keys])
+    return sums.join(series, "parentTconst").groupBy(*keys).agg(
+        F.sum("votes").alias("votes"), F.sum("ratings").alias("ratings"),
+        F.sum("rated").alias("rated"), F.max("episodes").alias("episodes"))
+
 
 def tv_engagement(wh, tv_level: str = "series", filters: ReportFilters = NO_FILTERS,
                   group_by_genre: bool = False, group_by_time: bool = False,
@@ -432,52 +465,50 @@ def tv_engagement(wh, tv_level: str = "series", filters: ReportFilters = NO_FILT
     fields = mentioned_fields(filters)
     join_genre = group_by_genre or bool(filters.genre_list) or "genreName" in fields
     join_time = group_by_time or filters.has_year_bound or bool(fields & CALENDAR_FIELDS)
-    rows = episode_rows(wh, join_time, join_genre)
-    cols = FilterColumns(title_type="series_titleType")
-    tv_predicates = [
+    episodes, series = _filtered_sides(rated_episodes(wh, join_time), series_rows(wh, join_genre), filters)
+    if season_number:
+        episodes = episodes.filter(F.col("seasonNumber") == int(season_number))
+    series = apply_all(series, [p for p in (
         series_name_predicate("series_title", series_name),
-        (F.col("seasonNumber") == int(season_number)) if season_number else None,
-        completion_predicate("series_endYear", completion_status),
-    ]
-    rows = _filtered(rows, filters, tv_predicates, cols=cols, aliases=TV_ALIASES)
-    groups = (["genreName"] if group_by_genre else [])
-    if g is not None:
-        rows = rows.withColumn("time_period", period_column(g))
-        groups.append("time_period")
+        completion_predicate("series_endYear", completion_status)) if p is not None])
+
     own = {"series": (), "season": ("seasonNumber",), "episode": ("seasonNumber", "episodeNumber")}[tv_level]
     extra = [k for k in extra if not (isinstance(k, str) and k.split(".", 1)[-1] in own)]
-    rows, extra_names = _with_extra_keys(rows, extra, TV_ALIASES)
+    episodes, own_keys = _with_extra_keys(episodes, [k for k in extra if not _of_series(k)], TV_ALIASES)
+    series, series_keys = _with_extra_keys(series, [k for k in extra if _of_series(k)], TV_ALIASES)
+    extra_names = own_keys + series_keys
+    groups = []
+    if group_by_genre:
+        groups.append("genreName")
+        series_keys = ["genreName", *series_keys]
+    if g is not None:
+        groups.append("time_period")
+        own_keys = ["time_period", *own_keys]
+        episodes = episodes.withColumn("time_period", period_column(g))
+    keys = groups + extra_names
 
-    if tv_level == "series":
-        keys = [F.col("parentTconst").alias("series_id"), "series_title"]
-        key_order = ["series_id"]
-        measures = [
-            F.sum("numVotes").cast("bigint").alias("total_votes"),
-            mean_rating("averageRating").alias("avg_rating"),
-            F.count_distinct("episodeTconst").alias("episode_count"),
-            F.count_distinct("seasonNumber").alias("season_count"),
-        ]
-    elif tv_level == "season":
-        keys = ["parentTconst", "series_title", "seasonNumber"]
-        key_order = ["parentTconst", "seasonNumber"]
-        measures = [
-            F.sum("numVotes").cast("bigint").alias("total_votes"),
-            mean_rating("averageRating").alias("avg_rating"),
-            F.count_distinct("episodeTconst").alias("episode_count"),
-        ]
-    else:
-        keys = None
+    if tv_level == "episode":
         key_order = ["episodeTconst"]
-
-    if keys is None:
-        out = rows.select(
-            "episodeTconst", "episode_title", "series_title", "seasonNumber", "episodeNumber",
-            *groups, *extra_names,
+        out = episodes.join(series, "parentTconst").select(
+            "episodeTconst", "episode_title", "series_title", "seasonNumber", "episodeNumber", *keys,
             F.col("numVotes").cast("bigint").alias("total_votes"),
             F.col("averageRating").cast("double").alias("avg_rating"),
         )
     else:
-        out = rows.groupBy(*keys, *groups, *extra_names).agg(*measures)
+        seasons = _season_sums(episodes, series, own_keys, series_keys)
+        by = [F.col("parentTconst").alias("series_id"), "series_title", *keys]
+        key_order = ["series_id"]
+        measures = [
+            F.sum("votes").cast("bigint").alias("total_votes"),
+            mean_of_sums("ratings", "rated").alias("avg_rating"),
+            F.sum("episodes").alias("episode_count"),
+        ]
+        if tv_level == "season":
+            by = ["parentTconst", "series_title", "seasonNumber", *keys]
+            key_order = ["parentTconst", "seasonNumber"]
+        else:
+            measures.append(F.count_distinct("seasonNumber").alias("season_count"))
+        out = seasons.groupBy(*by).agg(*measures)
     order = [F.col("total_votes").desc_nulls_last()] + [
         F.col(k).asc_nulls_first() for k in [*key_order, *extra_names]]
     if groups:
@@ -487,20 +518,20 @@ def tv_engagement(wh, tv_level: str = "series", filters: ReportFilters = NO_FILT
 
 def tv_series_season_totals(wh, filters: ReportFilters = NO_FILTERS) -> DataFrame:
     """Unranked votes and episode counts per series and per season of each series."""
-    rows = _filtered(episode_rows(wh, False, False), filters,
-                     cols=FilterColumns(title_type="series_titleType"), aliases=TV_ALIASES)
+    episodes, series = _filtered_sides(rated_episodes(wh, False), series_rows(wh, False), filters)
+    seasons = _season_sums(episodes, series).withColumnRenamed("parentTconst", "series_id")
     measures = [
-        F.coalesce(F.sum("numVotes"), F.lit(0)).cast("bigint").alias("total_votes"),
-        F.count_distinct("episodeTconst").alias("episode_count"),
+        F.coalesce(F.sum("votes"), F.lit(0)).cast("bigint").alias("total_votes"),
+        F.sum("episodes").alias("episode_count"),
     ]
-    series = rows.groupBy(F.col("parentTconst").alias("series_id")).agg(*measures).select(
+    totals = seasons.groupBy("series_id").agg(*measures).select(
         "series_id", F.lit("series").alias("level"), F.lit(None).cast("int").alias("seasonNumber"),
         "total_votes", "episode_count",
     )
-    seasons = rows.groupBy(F.col("parentTconst").alias("series_id"), "seasonNumber").agg(*measures).select(
+    per_season = seasons.groupBy("series_id", "seasonNumber").agg(*measures).select(
         "series_id", F.lit("season").alias("level"), "seasonNumber", "total_votes", "episode_count",
     )
-    return series.unionByName(seasons)
+    return totals.unionByName(per_season)
 
 
 # --------------------------------------------------------- calendar roll-up

@@ -11,12 +11,13 @@ gives the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstar.plans.warehouse import fact_from_ratings
 from reelstar.schemas import WAREHOUSE_SCHEMAS
 from reelstar.session import run_id
 from reelstar.sources.ratings import latest_ratings, parse_rating_lines
-from reelstar.sources.sinks import latest_marker, read_table, version_path, write_marker, write_table
+from reelstar.sources.sinks import latest_marker, markers, read_table, version_path, write_marker, write_table
 
 FACT_COLUMNS = WAREHOUSE_SCHEMAS["fact_title_performance"].fieldNames()
 
@@ -37,12 +38,12 @@ def upsert_fact_table(spark: SparkSession, root: str, delivery_lines: DataFrame,
     """Merge a delivery into the fact table published under ``root``; returns the version run.
 
     The table is versioned like the warehouse: the merge is written as a new version
-    and published with a marker naming the delivery. A delivery that is already the
-    latest published one is not applied again.
+    and published with a marker naming the delivery. A delivery that was ever published
+    is not applied again, so a replay cannot put old ratings back.
     """
     schema = WAREHOUSE_SCHEMAS["fact_title_performance"]
     current = latest_marker(spark, root)
-    if current is not None and current["tag"] == delivery_id:
+    if not markers(spark, root).filter(F.col("tag") == delivery_id).isEmpty():
         return current["run"]
     if current is None:
         existing = spark.createDataFrame([], schema)

@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from reelstar.plans.warehouse import title_genre_tokens, title_start_years
+from reelstar.functions.columns import to_int
+from reelstar.plans.warehouse import title_genre_tokens
+from reelstar.session import checkpoint_folder
 from reelstar.sources.ratings import parse_rating_lines, rejected_lines
 
 LINE_SCHEMA = StructType([
@@ -188,10 +190,15 @@ class GenreTotalsTable:
         )
 
 
-def genre_contributions(rows: DataFrame, eligible: DataFrame, genres: DataFrame) -> DataFrame:
+def eligible_title_genres(title_basics: DataFrame) -> DataFrame:
+    """(tconst, genreName) of the titles whose ratings count: those with a start year."""
+    with_year = title_basics.filter(to_int("startYear").isNotNull())
+    return title_genre_tokens(with_year).filter(F.col("tconst").isNotNull())
+
+
+def genre_contributions(rows: DataFrame, genres: DataFrame) -> DataFrame:
     """Per genre: votes, titles and titles with votes, of the given per-title rows."""
-    facts = rows.select("tconst", "numVotes").join(eligible, "tconst", "left_semi")
-    return facts.join(genres, "tconst").groupBy("genreName").agg(
+    return rows.select("tconst", "numVotes").join(genres, "tconst").groupBy("genreName").agg(
         F.coalesce(F.sum("numVotes"), F.lit(0)).cast("bigint").alias("total_votes"),
         F.count(F.lit(1)).cast("bigint").alias("title_count"),
         F.count("numVotes").cast("bigint").alias("voted_titles"),
@@ -229,20 +236,23 @@ def run_rating_stream(spark: SparkSession, source: str, root: str,
     table = LatestRatingsTable(f"{root}/latest", compact_every)
     totals = GenreTotalsTable(f"{root}/genre_totals") if title_basics is not None else None
     if title_basics is not None:
-        eligible = title_start_years(title_basics).select("tconst")
-        genres = title_genre_tokens(title_basics).filter(F.col("tconst").isNotNull())
+        # Written once in the checkpoint folder, not parsed again for every batch.
+        checkpoint_folder(spark)
+        genres = eligible_title_genres(title_basics).checkpoint()
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
+        batch = batch.persist()  # several jobs read it
         if totals is not None:
             # The batch's buckets: at most BUCKETS small integers.
             touched = [r[0] for r in batch.select(title_bucket()).distinct().collect()]
             before = table.read(session, before_batch=epoch, buckets=touched)
             replaced = before.join(batch.select("tconst"), "tconst", "left_semi")
-            added = genre_contributions(batch, eligible, genres)
-            removed = genre_contributions(replaced, eligible, genres)
+            added = genre_contributions(batch, genres)
+            removed = genre_contributions(replaced, genres)
             totals.write(_apply_delta(totals.read(session, before_batch=epoch), added, removed), epoch)
         table.write_changes(batch, epoch)
+        batch.unpersist()
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     latest = (

@@ -38,10 +38,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as token ids; ``lossless`` says that decoding them gives the text again."""
-    coded = bpe.encode_column(docs.select("doc_id", "lang", "source", "text"), vocabulary_path())
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    rows = docs.select("doc_id", "lang", "source", "text", digest.alias("text_sha256"))
+    coded = bpe.encode_column(rows, vocabulary_path()).drop("text")  # decoding needs only the ids
     back = bpe.decode_column(coded, vocabulary_path(), text="decoded")
-    return back.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                       (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("lossless"))
+    same = F.col("text_sha256") == F.sha2(F.col("decoded").cast("binary"), 256)
+    return back.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("lossless"))
 
 
 STAGES = [

@@ -20,7 +20,7 @@ import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -41,6 +41,7 @@ PLAIN = re.compile(r"[\t\n\r -~\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*+")
 _KINDS = regex.compile(r"(\p{L}+)|(\p{N}+)|([^\s\p{L}\p{N}]+)|\s+")
 _OPEN_CHARS = 4_096
 _CHUNK_CHARS = 1 << 16
+_ROWS = 500  # rows whose results are in memory at a time
 _PAIR = 1 << 32
 
 
@@ -95,11 +96,14 @@ class Vocabulary:
         self.merged_id: list[int] = [self.ids[a + b] for a, b in self.merges]
         self.ranks = {self.ids[a] * _PAIR + self.ids[b]: r for r, (a, b) in reversed(list(enumerate(self.merges)))}
         self.byte_ids = [self.ids[bytes([b])] for b in range(256)]
-        self.lookahead = sufficient_lookahead(self.merges)
         self.bytes_of = np.empty(max([*self.ids.values(), *self.special.values()]) + 1, object)
         for token, i in [*self.ids.items(), *((t.encode(), i) for t, i in self.special.items())]:
             self.bytes_of[i] = token
 
+    @cached_property
+    def lookahead(self) -> int:
+        return sufficient_lookahead(self.merges)
+
 
 class Encoder(dict):
     """Text in, token ids out, with memory that does not grow with the text.
@@ -107,7 +111,7 @@ class Encoder(dict):
     As a mapping it remembers the ids of recent short pieces, up to ``remembered`` of them.
     """
 
-    remembered = 250_000
+    remembered = 150_000
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
@@ -249,9 +253,11 @@ def _with_column(df: DataFrame, name: str, kind, convert) -> DataFrame:
 
     def run(batches):
         change = convert()
-        for batch in batches:
-            columns = {n: batch.column(n) for n in batch.schema.names if n != name}
-            yield pa.RecordBatch.from_arrays([*columns.values(), change(batch)], [*columns, name])
+        for received in batches:
+            for at in range(0, received.num_rows, _ROWS):
+                batch = received.slice(at, _ROWS)
+                columns = {n: batch.column(n) for n in batch.schema.names if n != name}
+                yield pa.RecordBatch.from_arrays([*columns.values(), change(batch)], [*columns, name])
 
     return df.mapInArrow(run, schema)
 

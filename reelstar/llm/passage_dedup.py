@@ -1,11 +1,15 @@
-"""Repeated passages, by hashing lines and the sentences within them.
+"""Repeated passages, by hashing lines, sentences and runs of short sentences.
 
-A unit is a line or, in a line of several sentences, a sentence, so that a passage copied into
-the middle of a line is found too. Units are compared by a digest of their words in lower case.
-The occurrence of lowest rank (smallest doc_id, then topmost) stays; the others are cut out of
-their texts, and their places in the original text are reported.
+Every line is hashed whole, so that a copied line is found whatever its sentences are, and so is
+every sentence, so that a passage copied into the middle of a line is found too. A sentence or
+line of under ``MIN_WORDS`` words is too common to tell copies by. It is hashed together with as
+many of those after it, and again of those before it, as make up ``MIN_WORDS`` words. So every
+passage of whole sentences with that many words is found in full, lists and dialogue included,
+while a short sentence that is repeated on its own stays.
 
-Units of under ``MIN_WORDS`` words are too common to tell copies by and always stay.
+Passages are compared by a digest of their words in lower case. The occurrence of lowest rank
+(smallest doc_id, then topmost) stays; the others are cut out of their texts, and their places in
+the original text are reported.
 """
 
 from __future__ import annotations
@@ -14,55 +18,78 @@ import re
 from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstar.llm.repeats import later_copies
+
 MIN_WORDS = 8
 UNIT = re.compile(r"[^\n.!?]*+(?:[.!?]++(?!\s)[^\n.!?]*+)*+(?:[.!?]++[^\S\n]*+)?+\n*+")
 WORD = re.compile(r"\w+")
 
 
-def units_of(text: str) -> list[tuple[int, int, bytes]]:
-    """(start, end, digest) of every unit of enough words; offsets count characters."""
-    out = []
+def passages_of(text: str) -> list[tuple[int, int, bytes]]:
+    """(start, end, digest) of every passage to compare; offsets count characters."""
+    places, keys, before = [0], [], [0]  # unit i spans places[i:i + 2] and follows before[i] words
+    spans, line = set(), 0
     for found in UNIT.finditer(text):
-        words = WORD.findall(found[0].lower())
-        if len(words) >= MIN_WORDS:
-            out.append((*found.span(), blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()))
-    return out
+        if not (unit := found[0]):
+            continue
+        words = WORD.findall(unit.lower())
+        keys.append(" ".join(words) or unit.strip())
+        places.append(found.end())
+        before.append(before[-1] + len(words))
+        if unit[-1] == "\n":
+            spans.add((line, len(keys)))
+            line = len(keys)
+    spans.add((line, len(keys)))
+    spans = {(i, j) for i, j in spans if before[j] - before[i] >= MIN_WORDS}
+    first = last = 0
+    for i in range(len(keys)):
+        while last < len(keys) and before[last] - before[i] < MIN_WORDS:
+            last += 1
+        if before[last] - before[i] >= MIN_WORDS:
+            spans.add((i, last))
+        while before[i + 1] - before[first + 1] >= MIN_WORDS:
+            first += 1
+        if before[i + 1] - before[first] >= MIN_WORDS:
+            spans.add((first, i + 1))
+    return [(places[i], places[j], blake2b(" ".join(keys[i:j]).encode("utf-8", "surrogatepass"), digest_size=16).digest())
+            for i, j in spans]
 
 
-def _units(frames):
+def _passages(frames):
     for frame in frames:
-        rows = [(doc, key, *unit) for doc, key, text in zip(frame["doc_id"], frame["text_key"], frame["text"])
-                for unit in units_of(text or "")]
+        rows = [(doc, key, *passage) for doc, key, text in zip(frame["doc_id"], frame["text_key"], frame["text"])
+                for passage in passages_of(text or "")]
         yield pd.DataFrame(rows, columns=["doc_id", "text_key", "start", "end", "digest"])
 
 
-def repeated_units(docs: DataFrame) -> DataFrame:
-    """Later occurrences of repeated units: ``doc_id, text_key, start, end, first_id``."""
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Later occurrences of repeated passages, none overlapping: ``doc_id, text_key, start, end, first_id``."""
     # Ids travel as text: pandas would turn a whole-number column with nulls into floats.
     texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    units = texts.mapInPandas(_units, "doc_id string, text_key long, start int, end int, digest binary").withColumn(
+    passages = texts.mapInPandas(_passages, "doc_id string, text_key long, start int, end int, digest binary").withColumn(
         "doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "start")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return units.join(first, "digest").filter(place != F.col("first")).select(
-        "doc_id", "text_key", "start", "end", F.col("first.doc_id").alias("first_id"))
+    # Of passages that overlap, the later one is reported from where the earlier ones end.
+    above = Window.partitionBy("doc_id", "text_key").orderBy("start", F.desc("end"), "first_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return later_copies(passages).withColumn("start", F.greatest("start", F.max("end").over(above))).filter(
+        F.col("start") < F.col("end"))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` less its repeated units, and ``removed``: (start, end, first_id) of each.
+    """``docs`` with ``text`` less its repeated passages, and ``removed``: (start, end, first_id) of each.
 
-    Offsets count characters of the original text; ``first_id`` is the document that keeps the
-    unit. A null text stays null. Rows that repeat both doc_id and text are treated as one and
-    lose the same units. A column named ``removed`` is replaced.
+    Offsets count characters of the original text; ``first_id`` is the first document that has the
+    passage. A null text stays null. Rows that repeat both doc_id and text are treated as one and
+    lose the same passages. A column named ``removed`` is replaced.
     """
-    gone = repeated_units(docs).groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "end", "first_id"))).alias("removed"))
+    gone = repeated_passages(docs).groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "end", "first_id"))).alias("removed"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id"), F.xxhash64("text").alias("text_key"))
     rows = rows.join(gone, rows["doc_id"].eqNullSafe(gone["id"]) & (rows["text_key"] == gone["key"]), "left")
-    # The kept parts lie between the end of one removed unit and the start of the next.
+    # The kept parts lie between the end of one removed passage and the start of the next.
     ends = F.concat(F.array(F.lit(0)), F.transform("removed", lambda r: r["end"]))
     starts = F.concat(F.transform("removed", lambda r: r["start"]), F.array(F.char_length("doc.text")))
     parts = F.zip_with(ends, starts, lambda a, b: F.substring(F.col("doc.text"), a + 1, b - a))

@@ -94,6 +94,25 @@ def test_repeated_passages_and_chunks(spark):
     assert gone >= 4 and len(chunks[5]["text"].split("\n")) == 14 - gone
 
 
+def test_short_sentences_of_a_repeated_passage_go(spark):
+    # Invented dialogue and list; each sentence or line is far shorter than a passage to tell copies by.
+    talk = "Who is it? Me. Come in then. No. Why not? It rains."
+    items = "two eggs\n- - -\none onion\nsalt\nolive oil and bread\n"
+    rows = [(1, f"{talk}\n{items}"), (2, f"{words(60, 9)}.\n{talk}\nNo. {words(61, 12)}."), (3, f"Buy this:\n{items}Salt"),
+            (4, "No. " * 20), (5, f"{words(62, 9)}. {words(63, 3)}. {words(64, 9)}."),
+            (6, f"{words(65, 9)}. {words(62, 9)}. {words(63, 3)}. {words(64, 9)}. It rains.")]
+    got = by_id(passage_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[1]["text"] == rows[0][1]
+    assert got[2]["text"] == f"{words(60, 9)}.\nNo. {words(61, 12)}."
+    assert got[3]["text"] == "Buy this:\nSalt"
+    assert got[4]["text"] == "No. " * 8
+    assert got[6]["text"] == f"{words(65, 9)}. It rains."
+    for i, text in rows:
+        ends = [0, *(r["end"] for r in got[i]["removed"])]
+        starts = [*(r["start"] for r in got[i]["removed"]), len(text)]
+        assert ends[:-1] <= starts[:-1] and "".join(text[a:b] for a, b in zip(ends, starts)) == got[i]["text"]
+
+
 def test_longest_repeats_match_brute_force():
     r = random.Random(3)
     for turn in range(60):

@@ -1,24 +1,22 @@
-"""Repeated runs of lines, cut by content-defined chunking.
+"""Repeated runs of lines, by overlapping chunks of two lines.
 
-A document is cut after every line where a hash over the last two line hashes hits one of
-``CUT`` values. The cuts depend on nearby lines only, so a passage inserted further up does not
-move them, and shared passages fall into equal chunks wherever they stand. Chunks of two or more
-lines that occur more than once are removed but for the first occurrence.
+A chunk begins at every line that is not blank and reaches to the next such line. Shared runs
+thus fall into equal chunks wherever they stand, and every run of two or more lines that occurs
+more than once is found from its first line to its last. All occurrences but the first are
+removed. Blank lines count only within a run, so that paragraphs do not match by the space
+between them; a single repeated line stays.
 
-A 64-bit hash finds the candidates; the text itself then decides, byte by byte. Everything is a
-DataFrame expression: chunks are built inside a row, counted with a partial count in each task,
-and only repeated chunks send their text.
+Chunks are compared by half of a SHA-256 digest. Everything is a DataFrame expression: digests
+are built inside a row and counted with a partial count in each task; no text is shuffled to
+find the repeats.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstar.session import checkpoint_folder
-
-CUT = 3  # about one cut in so many lines
-MIN_LINES = 2
+from reelstar.llm.repeats import later_copies
 
 
 def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -30,56 +28,52 @@ def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _with_chunks(docs: DataFrame) -> DataFrame:
-    """``doc`` (all columns), ``doc_id``, ``text_key`` and ``chunks``: (first line, lines, text)."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("whole"))
-    rows = _once(rows, "lines", F.split("whole", "\n", -1))
-    rows = _once(rows, "hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", F.lit(1), F.size("hashes") - 1))
-    cuts = F.zip_with("hashes", before, lambda now, last: F.pmod(F.xxhash64(last, now), F.lit(CUT)) == 0)
-    number = F.sequence(F.lit(1), F.size("lines"))
-    ends = F.filter(F.zip_with(cuts, number, lambda cut, i: F.when(cut | (i == F.size("lines")), i)), F.isnotnull)
-    rows = _once(rows, "ends", ends)
-    starts = F.concat(F.array(F.lit(0)), F.slice("ends", F.lit(1), F.size("ends") - 1))
-    chunks = F.zip_with(starts, "ends", lambda start, end: F.struct(
-        start.alias("line"), (end - start).alias("lines"),
-        F.array_join(F.slice("lines", start + 1, end - start), "\n").alias("text")))
-    return _once(rows, "chunks", chunks).select("doc", "doc_id", "text_key", "chunks")
-
-
-def _place() -> Column:
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "line")
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Later occurrences of repeated chunks: ``doc_id, text_key, line, lines``."""
-    checkpoint_folder(docs.sparkSession)
-    chunks = _with_chunks(docs).select("doc_id", "text_key", F.explode("chunks").alias("c")).select(
-        "doc_id", "text_key", "c.line", "c.lines", "c.text").filter(F.col("lines") >= MIN_LINES)
-    chunks = chunks.withColumn("hash", F.xxhash64("text"))
-    repeated = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
-    candidates = chunks.join(repeated, "hash").checkpoint()
-    first = candidates.groupBy("hash", "text").agg(F.min(_place()).alias("first"))
-    return candidates.join(first, ["hash", "text"]).filter(_place() != F.col("first")).select(
-        "doc_id", "text_key", "line", "lines")
+def _chunks(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, start, end, digest`` of every chunk; ``start`` and ``end`` count lines."""
+    rows = docs.filter(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    rows = _once(rows, "lines", F.split("text", "\n", -1)).drop("text")
+    numbered = F.transform("lines", lambda line, i: F.struct(i.alias("at"), line.alias("line")))
+    rows = _once(rows, "filled", F.filter(numbered, lambda x: F.trim(x["line"]) != "")).drop("lines")
+    rows = rows.filter(F.size("filled") > 1)
+    rows = _once(rows, "next", F.slice("filled", F.lit(2), F.size("filled") - 1))
+    # The shorter array ends with a null; its chunk is left out.
+    chunks = F.zip_with("filled", "next", lambda a, b: F.struct(
+        a["at"].alias("start"), (b["at"] + 1).alias("end"),
+        F.substring(F.unhex(F.sha2(F.concat(a["line"], F.lit("\n"), b["line"]), 256)), 1, 16).alias("digest")))
+    return rows.select("doc_id", "text_key", F.explode(chunks).alias("c")).select(
+        "doc_id", "text_key", "c.*").filter(F.col("end").isNotNull())
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Later occurrences of repeated runs of lines: ``doc_id, text_key, line, lines``."""
+    text = ["doc_id", "text_key"]
+    above = Window.partitionBy(*text).orderBy("start", "end")
+    before = above.rowsBetween(Window.unboundedPreceding, -1)
+    copies = later_copies(_chunks(docs)).select(*text, "start", "end")
+    # Chunks that overlap or touch make up one run.
+    apart = F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int")
+    runs = copies.withColumn("apart", apart).withColumn("run", F.sum("apart").over(above))
+    return runs.groupBy(*text, "run").agg(F.min("start").alias("line"), F.max("end").alias("end")).select(
+        *text, "line", (F.col("end") - F.col("line")).alias("lines"))
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` less its repeated chunks, and ``removed``: (first line, lines) of each.
+    """``docs`` with ``text`` less its repeated runs, and ``removed``: (first line, lines) of each.
 
     The first occurrence is that of the smallest doc_id, then the topmost; a null doc_id ranks
     last. A null text stays null. Rows that repeat both doc_id and text are treated as one and
-    lose the same chunks. A document may end up empty. A column named ``removed`` is replaced.
+    lose the same runs. A document may end up empty. A column named ``removed`` is replaced.
     """
-    gone = repeated_chunks(docs).groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
-        F.array_sort(F.collect_set(F.struct("line", "lines"))).alias("removed"))
-    rows = _with_chunks(docs)
+    gone = repeated_runs(docs).groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
+        F.array_sort(F.collect_list(F.struct("line", "lines"))).alias("removed"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id"), F.xxhash64("text").alias("text_key"))
     rows = rows.join(gone, rows["doc_id"].eqNullSafe(gone["id"]) & (rows["text_key"] == gone["key"]), "left")
-    lines = F.transform("removed", lambda r: r["line"])
-    kept = F.filter("chunks", lambda c: ~F.array_contains(lines, c["line"]))
-    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(
-        F.array_join(F.transform(kept, lambda c: c["text"]), "\n"))
+    rows = _once(rows, "lines", F.when(F.col("removed").isNotNull(), F.split("doc.text", "\n", -1)))
+    # The kept parts lie between the end of one removed run and the start of the next.
+    ends = F.concat(F.array(F.lit(0)), F.transform("removed", lambda r: r["line"] + r["lines"]))
+    starts = F.concat(F.transform("removed", lambda r: r["line"]), F.array(F.size("lines")))
+    parts = F.zip_with(ends, starts, lambda a, b: F.slice("lines", a + 1, b - a))
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(F.array_join(F.flatten(parts), "\n"))
     none = F.array().cast("array<struct<line:int,lines:int>>")
     others = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("text", "removed")]
     return rows.select(*others, text.alias("text"), F.coalesce("removed", none).alias("removed"))

@@ -113,6 +113,19 @@ def test_short_sentences_of_a_repeated_passage_go(spark):
         assert ends[:-1] <= starts[:-1] and "".join(text[a:b] for a, b in zip(ends, starts)) == got[i]["text"]
 
 
+def test_every_repeated_run_of_two_lines_goes(spark):
+    r, rows, want = random.Random(6), [], {}
+    for i in range(0, 80, 2):
+        run = [words(1000 + 50 * i + k, 5) for k in range(r.randint(2, 6))]
+        own = [[words(9000 + 50 * i + 10 * j + k, 5) for k in range(r.randint(0, 3))] for j in range(4)]
+        rows += [(i, "\n".join(own[0] + run + own[1])), (i + 1, "\n".join(own[2] + run + own[3]))]
+        want[i], want[i + 1] = (rows[-2][1], []), ("\n".join(own[2] + own[3]), [(len(own[2]), len(run))])
+    rows += [(100, "a\n\n\nb"), (101, "c\n\n\nd\na"), (102, "x\nx\nx\nx\nx")]
+    want |= {100: (rows[-3][1], []), 101: (rows[-2][1], []), 102: ("x\nx", [(2, 3)])}
+    got = by_id(chunk_dedup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: (x["text"], [tuple(y) for y in x["removed"]]) for i, x in got.items()} == want
+
+
 def test_longest_repeats_match_brute_force():
     r = random.Random(3)
     for turn in range(60):

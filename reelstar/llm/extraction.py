@@ -1,10 +1,15 @@
 """The main text of web pages, from flat text blocks and a small decision tree.
 
 Markup cuts a page into blocks of text. Each block is described by its number of words and its
-link density, by those of the blocks before and after it, and by whether an element around it
-names itself as something else than the article (``<nav>``, ``class="sidebar"`` and the like):
-counts alone cannot tell a short closing sentence from a short advert. A decision tree that is
-trained on the labelled blocks below decides which blocks are main text.
+link density, by those of the blocks before and after it, by whether an element around it
+names itself as something else than the article (``<nav>``, ``class="sidebar"`` and the like), and
+by whether it lies in an article: counts alone cannot tell a short closing sentence from a short
+advert, nor a list of sources from a menu. A decision tree that is trained on the labelled blocks
+below decides which blocks are main text.
+
+Within an article, names are read with more care, since its own parts have names too: a class or
+id must be a listed name as a whole, and the ids of headings and sections, which are link targets
+made from their titles, say nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame
 TOKEN = re.compile(
     r"""<!--(?:>|->|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"""|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 # Elements whose content is not text of the page.
@@ -36,50 +41,65 @@ ASIDE_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice notification pagination pager popup promo promotion recommended "
     "related replies reply search share sharing sidebar signup skip social sponsor sponsored subscribe subscription "
     "tags teaser toolbar widget".split())
+# Listed within an article too, where only whole names count.
+ASIDE_COMPOUNDS = frozenset(
+    "ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comments-area cookie-banner cookie-notice "
+    "newsletter-signup post-navigation post-tags recommended-articles recommended-posts related-articles "
+    "related-content related-links related-posts related-stories share-bar share-buttons share-links sharing-buttons "
+    "social-buttons social-icons social-links social-media social-share".split())
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())  # their ids come from their titles
 # Elements that a start tag of the same kind closes.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDS = frozenset("ul ol dl table div section article main body td th blockquote".split())
 
 # Labelled blocks: words and link density of the block, of the one before and of the one after;
-# whether an element around it names itself as something else; whether the block is main text.
+# whether an element around it names itself as something else; whether it lies in an article;
+# whether the block is main text.
 LABELLED = """
-12 0.0   0 0.0  40 0.0  0 1
- 8 0.0   6 1.0  55 0.0  0 1
-60 0.0   8 0.0  45 0.0  0 1
-45 0.1  60 0.0  70 0.0  0 1
- 3 0.0  45 0.0  80 0.0  0 1
- 2 0.0  30 0.0   2 0.0  0 1
- 1 0.0   2 0.0   9 1.0  0 1
-25 0.0  90 0.0  12 0.0  0 1
-90 0.2  25 0.0   0 0.0  0 1
- 5 0.0  12 0.0   1 1.0  0 1
-35 0.3  20 0.0  22 0.0  0 1
-14 0.4  50 0.1  60 0.0  0 1
- 1 1.0   0 0.0   1 1.0  0 0
- 2 1.0   1 1.0   2 1.0  0 0
- 3 1.0   2 1.0  15 0.0  0 0
- 6 1.0   3 1.0  40 0.0  0 0
- 9 0.9  60 0.0   1 1.0  0 0
-12 0.8   9 0.9   3 1.0  0 0
-20 1.0  12 0.8  18 1.0  0 0
- 1 1.0   0 0.0   1 1.0  1 0
- 2 1.0   1 1.0  12 0.0  1 0
-12 0.0   2 1.0   9 0.0  1 0
- 4 0.0  12 0.0  60 0.0  1 0
-30 0.0  60 0.0  25 0.0  1 0
-70 0.0  30 0.0  40 0.0  1 0
-45 0.1  70 0.0   0 0.0  1 0
-11 0.3  80 0.0   0 0.0  1 0
- 8 0.0  50 0.0   0 0.0  1 0
+12 0.0   0 0.0  40 0.0  0 1 1
+ 8 0.0   6 1.0  55 0.0  0 0 1
+60 0.0   8 0.0  45 0.0  0 1 1
+45 0.1  60 0.0  70 0.0  0 1 1
+ 3 0.0  45 0.0  80 0.0  0 0 1
+ 2 0.0  30 0.0   2 0.0  0 1 1
+ 1 0.0   2 0.0   9 1.0  0 1 1
+25 0.0  90 0.0  12 0.0  0 0 1
+90 0.2  25 0.0   0 0.0  0 1 1
+ 5 0.0  12 0.0   1 1.0  0 1 1
+35 0.3  20 0.0  22 0.0  0 1 1
+14 0.4  50 0.1  60 0.0  0 0 1
+ 1 1.0   0 0.0   1 1.0  0 0 0
+ 2 1.0   1 1.0   2 1.0  0 0 0
+ 3 1.0   2 1.0  15 0.0  0 0 0
+ 6 1.0   3 1.0  40 0.0  0 0 0
+ 9 0.9  60 0.0   1 1.0  0 0 0
+12 0.8   9 0.9   3 1.0  0 0 0
+20 1.0  12 0.8  18 1.0  0 0 0
+ 1 1.0   0 0.0   1 1.0  1 1 0
+ 2 1.0   1 1.0  12 0.0  1 0 0
+12 0.0   2 1.0   9 0.0  1 1 0
+ 4 0.0  12 0.0  60 0.0  1 0 0
+30 0.0  60 0.0  25 0.0  1 1 0
+70 0.0  30 0.0  40 0.0  1 0 0
+45 0.1  70 0.0   0 0.0  1 1 0
+11 0.3  80 0.0   0 0.0  1 0 0
+ 8 0.0  50 0.0   0 0.0  1 1 0
+ 9 1.0   0 0.0  40 0.0  0 1 1
+ 4 1.0   6 0.0  70 0.0  0 1 1
+ 2 1.0  12 0.0   5 1.0  0 1 1
+11 0.9   8 1.0  14 0.8  0 1 1
+18 0.8  11 0.9   1 0.0  0 1 1
+ 1 1.0  50 0.0   2 1.0  1 1 0
+ 6 1.0   1 1.0  30 0.0  1 1 0
 """
 
 
 class Block:
-    __slots__ = ("parts", "link_words", "aside", "text", "words")
+    __slots__ = ("parts", "link_words", "aside", "in_article", "text", "words")
 
-    def __init__(self, aside: bool):
-        self.parts, self.link_words, self.aside = [], 0, aside
+    def __init__(self, aside: bool, in_article: bool):
+        self.parts, self.link_words, self.aside, self.in_article = [], 0, aside, in_article
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -91,13 +111,17 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", "main", "article"):
         return False
-    names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split()
+    found = [(kind.lower(), "".join(values)) for kind, *values in NAMES.findall(attributes)]
+    if in_article:
+        names = " ".join(v for kind, v in found if kind != "id" or tag not in TITLED).lower().split()
+        return any(n in ASIDE_NAMES or n in ASIDE_COMPOUNDS for n in names)
+    names = " ".join(v for _, v in found).lower().split()
     return any(n in ASIDE_NAMES or not ASIDE_NAMES.isdisjoint(re.split(r"[-_]+", n)) for n in names)
 
 
 def blocks_of(html: str) -> list[Block]:
     """The page's text blocks in order, character references decoded and white space collapsed."""
-    blocks, block = [], Block(False)
+    blocks, block = [], Block(False, False)
     stack: list[tuple[str, bool]] = []  # open elements, and whether each is aside
     aside = links = articles = at = 0
 
@@ -145,7 +169,7 @@ def blocks_of(html: str) -> list[Block]:
             links += tag == "a"
             articles += tag in ("article", "main")
         if tag not in INLINE:
-            block = Block(aside > 0)
+            block = Block(aside > 0, articles > 0)
         elif aside and not block.parts:
             block.aside = True
     text(end)
@@ -185,7 +209,7 @@ def main_text(html: str | None) -> str:
     sizes = [(0, 0.0), *((b.words, b.link_words / b.words) for b in blocks), (0, 0.0)]
     out = []
     for i, b in enumerate(blocks):
-        row, node = (*sizes[i + 1], *sizes[i], *sizes[i + 2], b.aside), block_tree()
+        row, node = (*sizes[i + 1], *sizes[i], *sizes[i + 2], b.aside, b.in_article), block_tree()
         while not isinstance(node, bool):
             node = node[2] if row[node[0]] <= node[1] else node[3]
         if node:

@@ -212,6 +212,16 @@ def test_page_text():
     assert extraction.main_text(None) == extraction.main_text("<") [1:] == ""
 
 
+def test_page_text_keeps_named_sections_and_links_of_the_article():
+    page = """<body><div class="top-nav"><a href=x>Home</a></div><article><h1><a href="/a">A linked headline</a></h1>
+      <h2 id="related-work">Related work</h2><section id="social-policy"><p>Policy text.</p></section><h2 id="comments">Comments</h2>
+      <p class="search-method">How we searched.</p><ol><li><a href=s>First source</a><li><a href=t>Second source</a></ol>
+      <div class="share"><a href=z>Post this</a></div><ul class="related-posts"><li><a href=q>Another page</a></ul></article>
+      <ul><li><a href=m>More</a></ul>"""
+    assert extraction.main_text(page).split("\n") == [
+        "A linked headline", "Related work", "Policy text.", "Comments", "How we searched.", "First source", "Second source"]
+
+
 def test_tokens_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY)
     library = Tokenizer.from_file(path)

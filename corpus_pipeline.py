@@ -16,9 +16,12 @@ from reelstar.session import scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no language: null texts and texts without letters."""
+    """Drop documents that have no language: null texts and texts without letters.
+
+    A text with letters stays even if no language can be told, as when no document is labelled.
+    """
     found = language.identify(docs.select(F.struct("*").alias("doc"), "text"), language.learn(docs))
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select("doc.*")
+    return found.filter((F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")).select("doc.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelstar.llm import (
     archive, bpe, chunk_dedup, decontamination, exact_dedup, extraction, jobs, language, ngram_join, passage_dedup,
     run_index,
@@ -191,6 +192,13 @@ def test_languages(spark, data_root):
     assert language.learn(docs.limit(0)).languages == ()
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "plain words", None), (2, None, None), (3, "12 %", None), (4, "été", None)]
+    for lang in (None, "und"):
+        docs = spark.createDataFrame([(*r[:2], lang) for r in rows], "doc_id long, text string, lang string")
+        assert set(by_id(corpus_pipeline.known_language(spark, docs, ""))) == {1, 4}
+
+
 def test_decontamination(spark):
     item = words(50, 40).split()
     shuffled = " ".join(item[20:] + item[:20])

@@ -113,7 +113,8 @@ def exact_duplicates(history: DataFrame, incoming: DataFrame) -> DataFrame:
     doc_id; other groups keep the smallest incoming one. A null doc_id ranks last.
     """
     known, new = _groups(history), _groups(incoming)
-    buckets = max(1, -(-history.count() // BUCKET_DIGESTS))
+    # Either side may be the large one, and both meet in a bucket.
+    buckets = max(1, -(-(history.count() + incoming.count()) // BUCKET_DIGESTS))
     bucket = F.pmod(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long"), F.lit(buckets))
     # Ids travel as text: pandas would turn a whole-number column with nulls into floats.
     schema = "digest binary, keep_id string, keep_row long, copies long"

@@ -8,6 +8,7 @@ import zipfile
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -50,6 +51,18 @@ def test_exact_duplicates(docs):
     assert exact_dedup.mark_exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_buckets_stay_small_when_few_ids_are_low(spark, monkeypatch):
+    def group_sizes(history, incoming):
+        both = pd.concat([history, incoming])
+        return both.head(1).assign(copies=len(both))
+
+    monkeypatch.setattr(exact_dedup, "BUCKET_DIGESTS", 50)
+    monkeypatch.setattr(exact_dedup, "_look_up", group_sizes)
+    docs = spark.createDataFrame([(i and 10_000 + i, words(i, 5)) for i in range(1000)], "doc_id long, text string")
+    sizes = [r["group_size"] for r in exact_dedup.mark_exact_duplicates(docs).collect()]
+    assert len(sizes) > 10 and max(sizes) < 150
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 5000, np.uint64))
     levels = exact_dedup.build_perfect_hash(keys)

@@ -87,7 +87,8 @@ def _signatures(frames):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
             out.append((_set_id(shingles), len(shingles),
                         low[:COMPARED].astype(np.uint8).tobytes(), keys.view(np.int64)))
-        yield pd.DataFrame(out, columns=["set_id", "size", "low", "bands"]).assign(doc_id=frame["doc_id"])
+        yield pd.DataFrame(out, columns=["set_id", "size", "low", "bands"]).assign(
+            doc_id=frame["doc_id"], text_key=frame["text_key"])
 
 
 def _in_blocks(df: DataFrame, count: str) -> DataFrame:
@@ -195,12 +196,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     checkpoint_folder(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     rows = texts.mapInPandas(
-        _signatures, "set_id binary, size int, low binary, bands array<long>, doc_id string").withColumn(
+        _signatures, "set_id binary, size int, low binary, bands array<long>, doc_id string, text_key long").withColumn(
         "doc_id", F.col("doc_id").cast(id_type)).checkpoint()
     sets = rows.filter("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first"),
+        F.count(F.lit(1)).alias("n_copies")).select(
+        "set_id", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"), "n_copies")
 
     bands = rows.filter("set_id is not null").select("set_id", F.explode("bands").alias("band")).distinct()
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
@@ -213,11 +216,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sizes = relatives.groupBy("relatives").agg(F.count(F.lit(1)).alias("members"))
     members = _in_blocks(relatives.join(sizes, "relatives"), "members")
-    one_each = sets.select("set_id", F.col("first_id").alias("doc_id"))
+    one_each = sets.select("set_id", F.col("first_id").alias("doc_id"), F.col("first_key").alias("text_key"))
     wanted = members.join(one_each, "set_id")
-    ids = docs.select(F.col("doc_id").alias("text_of"), "text")
+    # Many rows may share a doc_id, or have none: the text's hash picks the right one.
+    ids = docs.select(F.col("doc_id").alias("text_of"), F.xxhash64("text").alias("key_of"), "text")
+    same = F.col("doc_id").eqNullSafe(F.col("text_of")) & (F.col("text_key") == F.col("key_of"))
     keys = ["relatives", "part_a", "part_b"]
-    with_text = wanted.join(ids, F.col("doc_id").eqNullSafe(F.col("text_of"))).select(*keys, "own", "set_id", "text")
+    with_text = wanted.join(ids, same).select(*keys, "own", "set_id", "text")
     links = by_key(with_text, *keys).mapInPandas(_links, "set_id binary, links long, other binary").checkpoint()
 
     counts = links.groupBy("set_id").agg(F.sum("links").alias("n_links"))

@@ -92,6 +92,20 @@ def test_near_duplicate_links_match_brute_force(spark, monkeypatch):
     assert {i: x["n_links"] for i, x in got.items()} == want
 
 
+def test_each_shingle_set_fetches_one_text_without_ids(spark, monkeypatch):
+    fetched, by_key, base = [], ngram_join.by_key, words(70, 120)
+
+    def counted(df, *keys):
+        if "text" in df.columns:
+            fetched.append(df.count())
+        return by_key(df, *keys)
+
+    monkeypatch.setattr(ngram_join, "by_key", counted)
+    docs = spark.createDataFrame([(None, f"{base} end{i}") for i in range(12)], "doc_id long, text string")
+    assert [r["n_links"] for r in ngram_join.near_duplicates(docs).collect()] == [11] * 12
+    assert fetched == [12]
+
+
 def test_repeated_passages_and_chunks(spark):
     shared = f"{words(20, 12)}. {words(21, 15)}."
     lines = "\n".join(words(30 + i, 6) for i in range(12))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.llm import (
+    alignment,
     archive,
     bpe,
     chunk_dedup,
@@ -16,10 +17,12 @@ from reelstar.llm import (
     language,
     ngram_join,
     passage_dedup,
+    quality,
     run_index,
 )
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def vocabulary_path() -> str:
@@ -27,6 +30,11 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def pieces_path() -> str:
+    """The piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
@@ -79,3 +87,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 400 bytes that stand elsewhere too."""
     return run_index.removal_digests(read(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document."""
+    return alignment.alignment_statistics(read(spark, folder, "documents"), vocabulary_path(), pieces_path())
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learnt from labelled documents not held out."""
+    return quality.document_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))

@@ -207,9 +207,11 @@ _COLUMNS = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "rec
 
 
 def read_archive(packages: DataFrame) -> DataFrame:
-    """The records of the packages at ``path``: ids, url, payload (null for revisits), size, digest and type."""
+    """The records of the packages (``path, records``): ids, url, payload (null for revisits), size, digest and type."""
+    ranges = packages.agg(F.sum(F.ceil(F.col("records") / RANGE_RECORDS))).first()[0] or 1
     places = packages.select("path").mapInPandas(_places, "path string, start long, lengths array<long>")
-    return places.repartition("path", "start").mapInPandas(
+    # The places are few bytes for many records: a stated number keeps adaptive execution from merging them.
+    return places.repartition(int(ranges), "path", "start").mapInPandas(
         _records, "page_id string, url string, payload binary, payload_bytes long, payload_digest string, "
                   "record_type string, refers_to string")
 

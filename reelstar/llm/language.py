@@ -19,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LONGEST_GRAM = 4
@@ -136,20 +136,25 @@ def learn(docs: DataFrame) -> LanguageModel:
     return fit(list(sample["text"]), list(sample["lang"]))
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (columns of those names are replaced).
-
-    A null text, or one without letters, is ``und`` with score 0.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def prediction(spark: SparkSession, model: LanguageModel):
+    """A function from a text column to ``lang_pred`` and ``score``."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         names, scores = shared.value.predict(texts.to_numpy())
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    # Only texts travel to Python. Marked so that a filter on the result does not run it twice.
-    found = docs.select(F.struct("*").alias("doc"), predict.asNondeterministic()("text").alias("found"))
+    return predict.asNondeterministic()  # so that a filter on the result does not run it twice
+
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (columns of those names are replaced).
+
+    A null text, or one without letters, is ``und`` with score 0.
+    """
+    # Only texts travel to Python.
+    found = docs.select(F.struct("*").alias("doc"), prediction(docs.sparkSession, model)("text").alias("found"))
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")]
     return found.select(*kept, "found.lang_pred", "found.score")
 

@@ -185,14 +185,10 @@ def _components(edges: DataFrame) -> DataFrame:
     return connected_components(ends, "set_id", "hub")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """The class of near duplicates of every document: ``doc_id, class_id, n_links, n_copies``.
+def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows (``doc_id, text_key, set_id``) and shingle sets (``set_id, chosen, n_links, n_copies``).
 
-    ``class_id`` is the smallest doc_id that similar pairs connect the document to.
-    ``n_links`` counts the other shingle sets that are similar to the document's own,
-    ``n_copies`` the documents with just its set. A text of under five words is one shingle;
-    a null text or one without words is a class of its own. Rows that share a doc_id and a
-    text count as copies. An empty table gives no rows.
+    ``chosen`` is the first document of the set's class: that of the smallest doc_id, null last.
     """
     checkpoint_folder(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -202,8 +198,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("doc_id").cast(id_type)).checkpoint()
     sets = rows.filter("set_id is not null").groupBy("set_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first"),
-        F.count(F.lit(1)).alias("n_copies")).select(
-        "set_id", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"), "n_copies")
+        F.count(F.lit(1)).alias("n_copies"))
 
     bands = rows.filter("set_id is not null").select("set_id", F.explode("bands").alias("band")).distinct()
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
@@ -216,7 +211,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sizes = relatives.groupBy("relatives").agg(F.count(F.lit(1)).alias("members"))
     members = _in_blocks(relatives.join(sizes, "relatives"), "members")
-    one_each = sets.select("set_id", F.col("first_id").alias("doc_id"), F.col("first_key").alias("text_key"))
+    one_each = sets.select("set_id", "first.doc_id", "first.text_key")
     wanted = members.join(one_each, "set_id")
     # Many rows may share a doc_id, or have none: the text's hash picks the right one.
     ids = docs.select(F.col("doc_id").alias("text_of"), F.xxhash64("text").alias("key_of"), "text")
@@ -227,19 +222,43 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     counts = links.groupBy("set_id").agg(F.sum("links").alias("n_links"))
     classes = _components(links.select("set_id", "other")).join(sets, "set_id")
-    smallest = classes.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    known = classes.join(smallest, "component").select("set_id", "class_id").join(counts, "set_id")
-    per_set = sets.join(known, "set_id", "left").select(
-        "set_id", F.coalesce("class_id", "first_id").alias("class_id"),
+    chosen = classes.groupBy("component").agg(F.min("first").alias("chosen"))
+    known = classes.join(chosen, "component").select("set_id", "chosen").join(counts, "set_id")
+    return rows, sets.join(known, "set_id", "left").select(
+        "set_id", F.coalesce("chosen", "first").alias("chosen"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
-    return rows.select("doc_id", "set_id").join(per_set, "set_id", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """The class of near duplicates of every document: ``doc_id, class_id, n_links, n_copies``.
+
+    ``class_id`` is the smallest doc_id that similar pairs connect the document to.
+    ``n_links`` counts the other shingle sets that are similar to the document's own,
+    ``n_copies`` the documents with just its set. A text of under five words is one shingle;
+    a null text or one without words is a class of its own. Rows that share a doc_id and a
+    text count as copies. An empty table gives no rows.
+    """
+    rows, sets = _classes(docs)
+    found = rows.select("doc_id", "set_id").join(sets, "set_id", "left")
+    return found.select(
+        "doc_id", F.when(F.col("chosen").isNull(), F.col("doc_id")).otherwise(F.col("chosen.doc_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of every class of near duplicates, that with the smallest doc_id, all columns as they came."""
-    kept = near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id")
-    return rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").select("doc.*")
+    """One document of every class of near duplicates, that with the smallest doc_id, all columns as they came.
+
+    It is told by its doc_id and text, so ids may be null or shared; of rows that repeat both, one stays.
+    Null texts and texts without words all stay.
+    """
+    rows, sets = _classes(docs)
+    chosen = sets.select("chosen.doc_id", "chosen.text_key").distinct()
+    wordless = rows.filter("set_id is null").select("doc_id", "text_key").distinct()
+    same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & a["text_key"].eqNullSafe(b["text_key"])
+    copies = rows.filter("set_id is not null").groupBy("doc_id", "text_key").count()
+    kept = chosen.join(copies, same(chosen, copies)).select(chosen["doc_id"], chosen["text_key"], "count").unionByName(
+        wordless.withColumn("count", F.lit(1)))
+    found = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_key"))
+    found = found.join(kept, same(found, kept)).select("doc", found["doc_id"], found["text_key"], "count")
+    one_of_many = found.filter("count > 1").dropDuplicates(["doc_id", "text_key"])
+    return found.filter("count = 1").unionByName(one_of_many).select("doc.*")

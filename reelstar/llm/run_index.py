@@ -282,8 +282,8 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
-    """What is removed from each document, and a digest of what is left."""
+    """What is removed from each document (byte offsets), and a digest of what is left."""
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return drop_repeated_strings(docs).select(
         "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"), "removed")

@@ -15,32 +15,43 @@ from reelstar.llm.jobs import read, vocabulary_path
 from reelstar.session import scratch_path
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in small batches: the stages share executors, and whole texts add up."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no language: null texts and texts without letters.
 
     A text with letters stays even if no language can be told, as when no document is labelled.
     """
-    found = language.identify(docs.select(F.struct("*").alias("doc"), "text"), language.learn(docs))
-    return found.filter((F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")).select("doc.*")
+    small_batches(spark)
+    found = language.prediction(spark, language.learn(docs))("text")
+    return docs.filter((found["lang_pred"] != language.UNKNOWN) | F.col("text").rlike(r"\p{L}"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
+    small_batches(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
+    small_batches(spark)
     return ngram_join.drop_near_duplicates(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
+    small_batches(spark)
     return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as token ids; ``lossless`` says that decoding them gives the text again."""
+    small_batches(spark)
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     rows = docs.select("doc_id", "lang", "source", "text", digest.alias("text_sha256"))
     coded = bpe.encode_column(rows, vocabulary_path()).drop("text")  # decoding needs only the ids

@@ -550,15 +550,15 @@ _PROFILE_COLUMNS = {
 _RATING_KEPT = "(SELECT f[1] AS tconst, f[2] AS averageRating, f[3] AS numVotes FROM rating_fields WHERE field_count <= 3)"
 
 
-def _missing(x: str) -> str:
+def missing_sql(x: str) -> str:
     return f"({x} IS NULL OR {x} IN ({_TOKENS}))"
 
 
 NULL_TOKEN_PROFILE_SQL = _q("\n" + "\nUNION ALL\n".join(
-    [f"SELECT '{feed}' AS feed, '{c}' AS column_name, COUNT(*) FILTER (WHERE {_missing(c)})::BIGINT AS missing_count, "
+    [f"SELECT '{feed}' AS feed, '{c}' AS column_name, COUNT(*) FILTER (WHERE {missing_sql(c)})::BIGINT AS missing_count, "
      f"COUNT(*)::BIGINT AS row_count FROM {feed}"
      for feed, cols in _PROFILE_COLUMNS.items() for c in cols]
-    + [f"SELECT 'rating_lines', '{c}', COUNT(*) FILTER (WHERE {_missing(c)})::BIGINT, COUNT(*)::BIGINT "
+    + [f"SELECT 'rating_lines', '{c}', COUNT(*) FILTER (WHERE {missing_sql(c)})::BIGINT, COUNT(*)::BIGINT "
        f"FROM {_RATING_KEPT}" for c in ["tconst", "averageRating", "numVotes"]]
 ))
 
@@ -567,10 +567,10 @@ _NUMERIC = [("title_basics", "isAdult"), ("title_basics", "startYear"), ("title_
             ("title_principals", "ordering"), ("title_episode", "seasonNumber"),
             ("title_episode", "episodeNumber")]
 BAD_VALUE_COUNTS_SQL = _q("\n" + "\nUNION ALL\n".join(
-    [f"SELECT '{feed}' AS feed, '{c}' AS column_name, COUNT(*) FILTER (WHERE NOT {_missing(c)} "
+    [f"SELECT '{feed}' AS feed, '{c}' AS column_name, COUNT(*) FILTER (WHERE NOT {missing_sql(c)} "
      f"AND NOT regexp_full_match({c}, {_lit(_NUM)}))::BIGINT AS bad_count FROM {feed}"
      for feed, c in _NUMERIC]
-    + [f"SELECT 'rating_lines', '{c}', COUNT(*) FILTER (WHERE NOT {_missing(c)} "
+    + [f"SELECT 'rating_lines', '{c}', COUNT(*) FILTER (WHERE NOT {missing_sql(c)} "
        f"AND NOT regexp_full_match({c}, {_lit(_NUM)}))::BIGINT FROM {_RATING_KEPT}"
        for c in ["averageRating", "numVotes"]]
 ))

@@ -104,6 +104,23 @@ def build_dim_time(spark: SparkSession, first_year: int = FIRST_YEAR,
     )
 
 
+TITLE_COLUMNS = [f.name for f in WAREHOUSE_SCHEMAS["dim_title"]]
+
+
+def parse_titles(title_basics: DataFrame) -> DataFrame:
+    """All that the warehouse needs of the title feed, typed: the title dimension, start year and genres."""
+    return title_basics.select(
+        present("tconst").alias("tconst"),
+        fill_truncate("primaryTitle", "", TITLE_MAX_CHARS).alias("primaryTitle"),
+        fill_truncate("originalTitle", "", TITLE_MAX_CHARS).alias("originalTitle"),
+        present("titleType").alias("titleType"),
+        to_int("endYear").alias("endYear"),
+        to_int("runtimeMinutes").alias("runtimeMinutes"),
+        to_int("startYear").alias("startYear"),
+        list_tokens("genres").alias("genreNames"),
+    )
+
+
 def title_genre_tokens(title_basics: DataFrame) -> DataFrame:
     """(tconst, genreName) for every listed genre, a repeated genre once per title."""
     return title_basics.select(
@@ -112,20 +129,8 @@ def title_genre_tokens(title_basics: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_genre(title_basics: DataFrame) -> DataFrame:
-    """Distinct genre names, keyed 1, 2, 3... in code-point order; case matters."""
-    return dense_keys(title_genre_tokens(title_basics), "genreName", "genreKey")
-
-
 def build_dim_title(title_basics: DataFrame) -> DataFrame:
-    return title_basics.filter(present("tconst").isNotNull()).select(
-        "tconst",
-        fill_truncate("primaryTitle", "", TITLE_MAX_CHARS).alias("primaryTitle"),
-        fill_truncate("originalTitle", "", TITLE_MAX_CHARS).alias("originalTitle"),
-        present("titleType").alias("titleType"),
-        to_int("endYear").alias("endYear"),
-        to_int("runtimeMinutes").alias("runtimeMinutes"),
-    )
+    return parse_titles(title_basics).filter("tconst is not null").select(*TITLE_COLUMNS)
 
 
 def crew_tokens(title_crew: DataFrame) -> DataFrame:
@@ -195,11 +200,6 @@ def build_dim_episode(title_episode: DataFrame, dim_title: DataFrame) -> DataFra
 
 # ------------------------------------------------------------------- bridges
 
-def build_bridge_title_genre(title_basics: DataFrame, dim_genre: DataFrame) -> DataFrame:
-    pairs = title_genre_tokens(title_basics).filter(F.col("tconst").isNotNull())
-    return pairs.join(dim_genre, "genreName").select("tconst", "genreKey")
-
-
 # Person keys of credits need no lookup against dim_person: dim_person holds every
 # named person plus every other key that a crew list or principal credit names, so
 # each credit's person is in it by construction. Skipping that join removes a
@@ -252,15 +252,13 @@ def title_start_years(title_basics: DataFrame) -> DataFrame:
     ).filter(F.col("tconst").isNotNull() & F.col("startYear").isNotNull())
 
 
-def build_fact(rating_lines: DataFrame, title_basics: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Latest rating per title that has a numeric start year, keyed to the calendar."""
-    ratings = latest_ratings(parse_rating_lines(rating_lines))
-    return fact_from_ratings(ratings, title_basics, dim_time)
-
-
 def fact_from_ratings(ratings: DataFrame, title_basics: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Fact rows for already de-duplicated ratings (tconst, averageRating, numVotes)."""
-    rated = ratings.join(title_start_years(title_basics), "tconst")
+    return fact_rows(ratings, title_start_years(title_basics), dim_time)
+
+
+def fact_rows(ratings: DataFrame, start_years: DataFrame, dim_time: DataFrame) -> DataFrame:
+    rated = ratings.join(start_years, "tconst")
     calendar = F.broadcast(dim_time.select("timeKey", F.col("year").alias("startYear")))
     return rated.join(calendar, "startYear", "left").select(
         "tconst", "timeKey", "startYear", "averageRating", "numVotes"
@@ -286,13 +284,24 @@ class WarehouseBuild:
     def dim_time(self) -> DataFrame:
         return build_dim_time(self.spark, FIRST_YEAR, self.last_year)
 
+    @cached_property
+    def titles(self) -> DataFrame:
+        """The parsed title feed, which five tables are made from."""
+        return parse_titles(self.feeds.title_basics)
+
+    def stage_titles(self, path: str) -> None:
+        """Parse the title feed once: write the result and make the other tables from what was written."""
+        schema = self.titles.schema
+        self.titles.write.parquet(path)
+        self.titles = self.spark.read.schema(schema).parquet(path)
+
     @cached_property
     def dim_title(self) -> DataFrame:
-        return build_dim_title(self.feeds.title_basics)
+        return self.titles.filter("tconst is not null").select(*TITLE_COLUMNS)
 
     @cached_property
     def dim_genre(self) -> DataFrame:
-        return build_dim_genre(self.feeds.title_basics)
+        return dense_keys(self.titles.select(F.explode("genreNames").alias("genreName")), "genreName", "genreKey")
 
     @cached_property
     def dim_person(self) -> DataFrame:
@@ -305,7 +314,7 @@ class WarehouseBuild:
 
     @cached_property
     def bridge_title_genre(self) -> DataFrame:
-        return build_bridge_title_genre(self.feeds.title_basics, self.dim_genre)
+        return self.title_genres.join(self.dim_genre, "genreName").select("tconst", "genreKey")
 
     def with_names(self, people: DataFrame) -> DataFrame:
         """``people`` (credited keys) with their dim_person names.
@@ -330,8 +339,7 @@ class WarehouseBuild:
         Equal to the genre bridge joined to the genre dimension, without numbering
         the genres first.
         """
-        pairs = title_genre_tokens(self.feeds.title_basics)
-        return pairs.filter(F.col("tconst").isNotNull())
+        return self.titles.filter("tconst is not null").select("tconst", F.explode("genreNames").alias("genreName"))
 
     @cached_property
     def crew_credits(self) -> DataFrame:
@@ -347,7 +355,8 @@ class WarehouseBuild:
 
     @cached_property
     def fact_title_performance(self) -> DataFrame:
-        return build_fact(self.feeds.rating_lines, self.feeds.title_basics, self.dim_time)
+        years = self.titles.filter("tconst is not null and startYear is not null").select("tconst", "startYear")
+        return fact_rows(latest_ratings(parse_rating_lines(self.feeds.rating_lines)), years, self.dim_time)
 
     def items(self) -> list[tuple[str, DataFrame]]:
         return [(f.name, getattr(self, f.name)) for f in fields(Warehouse)]

@@ -71,6 +71,7 @@ def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their file, the start of the file's split they came from, and their order in it."""
     return spark.read.text(path).select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("value").alias("line"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -86,10 +87,10 @@ def read_lines_numbered(spark: SparkSession, path: str) -> DataFrame:
     never shuffled.
     """
     raw = _raw_lines(spark, path)
-    splits = raw.groupBy("file_name", "_split").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_lines"))
-    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("_file", "_split").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    return raw.join(starts, ["file_name", "_split"]).select(
+    return raw.join(starts, ["_file", "_split"]).select(
         "file_name", (F.col("_before") + F.col("_pos") - F.col("_start") + 1).cast("bigint").alias("line_no"), "line"
     )
 
@@ -103,8 +104,8 @@ def read_tsv_strict(spark: SparkSession, path: str, columns: list[str]) -> tuple
     """
     raw = _raw_lines(spark, path).withColumn("_f", F.split("line", "\t", -1))
     place = F.struct("_split", "_pos")
-    headers = raw.groupBy("file_name").agg(F.min_by("_f", place).alias("_h"), F.min(place).alias("_first"))
-    body = raw.join(F.broadcast(headers), "file_name").filter(place != F.col("_first"))  # one row per file
+    headers = raw.groupBy("_file").agg(F.min_by("_f", place).alias("_h"), F.min(place).alias("_first"))
+    body = raw.join(F.broadcast(headers), "_file").filter(place != F.col("_first"))  # one row per file
     counted = body.withColumn("field_count", F.size("_f")).withColumn("_width", F.size("_h"))
 
     def field(name: str) -> F.Column:

@@ -24,7 +24,7 @@ from reelstar.functions.columns import (
 from reelstar.operators import graph, pivots, sketches
 from reelstar.operators.filters import Condition, ReportFilters
 from reelstar.operators.ranking import period_ordinal, with_position
-from reelstar.plans import charts, model, quality, refresh, reports
+from reelstar.plans import charts, cube, features, influence, model, patterns, quality, refresh, reports, search
 from reelstar.plans.warehouse import (
     Warehouse,
     WarehouseBuild,
@@ -518,6 +518,36 @@ def bridge_person_known_for(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _written(spark, "bridge_person_known_for", listed.join(wh.dim_title, "tconst", "left_semi").select("nconst", "tconst"))
 
 
+def engagement_cube(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Votes, titles and ratings for every genre, type and calendar level, written for reports to read."""
+    return _written(spark, "engagement_cube", cube.engagement_cube(warehouse(spark, feeds_dir)))
+
+
+def release_features(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """What was known of each rated title's makers and genres before its year, written as a table."""
+    return _written(spark, "release_features", features.release_features(warehouse(spark, feeds_dir)))
+
+
+SEARCHES = ["winter garden", "The Lantern Hour", "café north wolf"]
+
+
+def title_search(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The most relevant titles for three searches, over an index that further searches can use."""
+    index = scratch_path(spark, "title_index")
+    search.write_index(warehouse(spark, feeds_dir).dim_title, index)
+    return search.search(spark, index, SEARCHES)
+
+
+def person_influence(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The influence of everyone credited on a title with votes."""
+    return influence.person_influence(warehouse(spark, feeds_dir))
+
+
+def genre_people_patterns(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Genres and people that often occur together, and how far that exceeds chance."""
+    return patterns.genre_people_patterns(warehouse(spark, feeds_dir))
+
+
 def json_export(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Genre engagement written as JSON lines, read back as one JSON text per row."""
     out = scratch_path(spark, "json_export")

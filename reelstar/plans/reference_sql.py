@@ -198,6 +198,11 @@ def _q(body: str) -> str:
     return PRELUDE + body
 
 
+def over_warehouse(body: str, tables: dict[str, str] | None = None) -> str:
+    """A query on the warehouse tables and on further ones defined here."""
+    return PRELUDE + "".join(f",\n{name} AS ({sql})" for name, sql in (tables or {}).items()) + "\n" + body
+
+
 def _cells(period: str) -> str:
     return f"""
 , c AS (SELECT genre, rating_bin, {period} AS time_period, COUNT(*)::BIGINT AS observed

@@ -1,10 +1,11 @@
 """Benchmark passages in documents, found by greedy string tiling.
 
 A document and a test item are compared when they share a run of ``MIN_MATCH`` words.
-All maximal common runs come from a Karp-Rabin hash of word windows; the longest one is
-marked as a tile, then the longest that overlaps no tile, and so on. The share of the
-item's words under tiles is its coverage, whatever the order in which the document has
-them, so that a shuffled item is still found.
+The longest common run of words is marked as a tile, then the longest that overlaps no tile,
+and so on. Its length is found by halving, with Karp-Rabin hashes of all windows of a length
+in both texts; only windows of the current length are in memory, so that repetitive texts
+take no more than others. The share of the item's words under tiles is its coverage, whatever
+the order in which the document has them, so that a shuffled item is still found.
 
 The benchmark is the query set: it is read in blocks of at most ``BLOCK_BYTES`` of text,
 and each block meets all documents where they lie, without a shuffle of texts.
@@ -12,58 +13,91 @@ and each block meets all documents where they lie, without a shuffle of texts.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.llm.words import shingle_hashes, word_numbers
+from reelstar.llm.words import mix, shingle_hashes, word_numbers
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.6
 BLOCK_BYTES = 16 << 20
 
 
-def common_runs(item: np.ndarray, text: np.ndarray, n: int = MIN_MATCH) -> list[tuple[int, int, int]]:
-    """Maximal common runs of at least ``n`` words: (length, start in item, start in text)."""
-    if min(len(item), len(text)) < n:
-        return []
-    a, b = shingle_hashes(item, n), shingle_hashes(text, n)
-    order = np.argsort(a, kind="stable")
-    low, high = np.searchsorted(a[order], b), np.searchsorted(a[order], b, "right")
-    count = high - low
-    j = np.repeat(np.arange(len(b)), count)
-    i = order[np.repeat(low, count) + np.arange(len(j)) - np.repeat(np.cumsum(count) - count, count)]
-    along = np.lexsort((j, j - i))
-    i, j = i[along], j[along]
-    new = np.ones(len(i), bool)
-    new[1:] = (np.diff(j - i) != 0) | (np.diff(j) != 1)
-    first = np.flatnonzero(new)
-    length = np.diff(np.append(first, len(i))) + n - 1
-    return [*zip(length.tolist(), i[first].tolist(), j[first].tolist())]
+_BASE = 0x9E3779B97F4A7C15
+
+
+class _Windows:
+    """Hashes of all word windows of any length in the words that are still free."""
+
+    def __init__(self, words: np.ndarray, free: np.ndarray):
+        powers = np.full(len(words) + 1, _BASE, np.uint64)
+        inverse = np.full(len(words) + 1, pow(_BASE, -1, 1 << 64), np.uint64)
+        powers[0] = inverse[0] = 1
+        self.inverse = np.multiply.accumulate(inverse)
+        self.sums = np.append(np.uint64(0), np.cumsum(words * np.multiply.accumulate(powers)[:-1]))
+        self.free = free
+        self.measure()
+
+    def measure(self) -> None:
+        """How many free words follow each place without a gap."""
+        taken = np.where(self.free, len(self.free), np.arange(len(self.free)))
+        self.room = np.minimum.accumulate(taken[::-1])[::-1] - np.arange(len(self.free))
+
+    def of(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the free windows of this length, and their hashes."""
+        at = np.flatnonzero(self.room >= length)
+        return at, mix((self.sums[at + length] - self.sums[at]) * self.inverse[at])
+
+
+def _near(numbers: np.ndarray, shared: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words in windows that both texts have, each stretch with one more word to end it."""
+    inside = np.zeros(len(numbers) + 1, np.int64)
+    np.add.at(inside, np.flatnonzero(shared), 1)
+    np.add.at(inside, np.flatnonzero(shared) + n, -1)
+    free = np.cumsum(inside)[:-1] > 0
+    kept = free | np.append(False, free[:-1])
+    return numbers[kept], free[kept]
 
 
 def coverage(item: np.ndarray, text: np.ndarray, n: int = MIN_MATCH) -> float:
     """The share of the item's words that greedy string tiling finds in the text."""
-    runs = [(-length, i, j) for length, i, j in common_runs(item, text, n)]
-    heapq.heapify(runs)
-    in_item, in_text = np.zeros(len(item), bool), np.zeros(len(text), bool)
-    while runs:
-        length, i, j = heapq.heappop(runs)
-        length = -length
-        taken = in_item[i:i + length] | in_text[j:j + length]
-        if not taken.any():
-            in_item[i:i + length] = in_text[j:j + length] = True
-            if in_item.all():
-                break
-            continue
-        edges = np.flatnonzero(np.diff(np.concatenate([[True], taken, [True]]).astype(np.int8)))
-        for start, end in edges.reshape(-1, 2).tolist():
-            if end - start >= n:
-                heapq.heappush(runs, (start - end, i + start, j + start))
-    return float(in_item.mean()) if len(item) else 0.0
+    if min(len(item), len(text)) < n:
+        return 0.0
+    a, b = shingle_hashes(item, n), shingle_hashes(text, n)
+    left, right = _Windows(*_near(item, np.isin(a, b), n)), _Windows(*_near(text, np.isin(b, a), n))
+    covered, longest = 0, len(item)
+    while True:
+        # Every part of a common run is one too: find the greatest length by halving.
+        low, high = n - 1, min(longest, left.room.max(initial=0), right.room.max(initial=0))
+        while low < high:
+            middle = (low + high + 1) // 2
+            if np.isin(left.of(middle)[1], right.of(middle)[1]).any():
+                low = middle
+            else:
+                high = middle - 1
+        if low < n:
+            return covered / len(item)
+        longest = low
+        (i, of_i), (j, of_j) = left.of(low), right.of(low)
+        order = np.argsort(of_j, kind="stable")
+        first, last = np.searchsorted(of_j[order], of_i), np.searchsorted(of_j[order], of_i, "right")
+        following: dict[int, int] = {}  # per window content: the next place in the text to try
+        end = 0
+        for at, k, stop in zip(i.tolist(), first.tolist(), last.tolist()):
+            if at < end or k == stop:
+                continue
+            place = following.get(k, k)
+            while place < stop and not (right.free[j[order[place]]] and right.free[j[order[place]] + low - 1]):
+                place += 1
+            following[k] = place
+            if place < stop:
+                start = j[order[place]]
+                left.free[at:at + low] = right.free[start:start + low] = False
+                end, covered = at + low, covered + low
+        left.measure()
+        right.measure()
 
 
 class TestItems:

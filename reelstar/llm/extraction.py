@@ -7,9 +7,11 @@ by whether it lies in an article: counts alone cannot tell a short closing sente
 advert, nor a list of sources from a menu. A decision tree that is trained on the labelled blocks
 below decides which blocks are main text.
 
-Within an article, names are read with more care, since its own parts have names too: a class or
-id must be a listed name as a whole, and the ids of headings and sections, which are link targets
-made from their titles, say nothing.
+An article is an ``<article>`` or ``<main>`` element or one with a name such as ``post`` or
+``entry-content``. Within it, names are read with more care, since its own parts have names too: a class
+or id must be a listed name as a whole, or have a part that names adverts, consent or comments. The
+ids of headings and sections are link targets made from their titles and say nothing, but for
+sections of readers' comments.
 """
 
 from __future__ import annotations
@@ -47,7 +49,13 @@ ASIDE_COMPOUNDS = frozenset(
     "newsletter-signup post-navigation post-tags recommended-articles recommended-posts related-articles "
     "related-content related-links related-posts related-stories share-bar share-buttons share-links sharing-buttons "
     "social-buttons social-icons social-links social-media social-share".split())
+# Parts of names that tell something else within an article too.
+ASIDE_PARTS = frozenset("ad ads advert advertisement adverts comments consent cookie cookies disqus gdpr newsletter".split())
+ARTICLE_NAMES = frozenset(
+    "article article-body article-content blog-post entry entry-content post post-body post-content story story-body".split())
 TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())  # their ids come from their titles
+COMMENT_IDS = frozenset("comments comment-list comments-area disqus_thread replies respond".split())
+RIGHTS = re.compile(r"(?:©|\(c\)|copyright\b)|.*\ball rights reserved\b", re.I | re.S)
 # Elements that a start tag of the same kind closes.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -114,15 +122,24 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     found = [(kind.lower(), "".join(values)) for kind, *values in NAMES.findall(attributes)]
     if in_article:
         names = " ".join(v for kind, v in found if kind != "id" or tag not in TITLED).lower().split()
-        return any(n in ASIDE_NAMES or n in ASIDE_COMPOUNDS for n in names)
+        if tag == "section" and any(v.lower() in COMMENT_IDS for kind, v in found if kind == "id"):
+            return True
+        return any(n in ASIDE_NAMES or n in ASIDE_COMPOUNDS or not ASIDE_PARTS.isdisjoint(re.split(r"[-_]+", n)) for n in names)
     names = " ".join(v for _, v in found).lower().split()
     return any(n in ASIDE_NAMES or not ASIDE_NAMES.isdisjoint(re.split(r"[-_]+", n)) for n in names)
 
 
+def _is_article(tag: str, attributes: str) -> bool:
+    if tag in ("article", "main"):
+        return True
+    return tag in ("div", "section", "td") and any(
+        n in ARTICLE_NAMES for _, *values in NAMES.findall(attributes) for n in "".join(values).lower().split())
+
+
 def blocks_of(html: str) -> list[Block]:
     """The page's text blocks in order, character references decoded and white space collapsed."""
     blocks, block = [], Block(False, False)
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each is aside
+    stack: list[tuple[str, bool, bool]] = []  # open elements, and whether each is aside, or an article
     aside = links = articles = at = 0
 
     def text(to: int) -> None:
@@ -133,10 +150,10 @@ def blocks_of(html: str) -> list[Block]:
 
     def close(i: int) -> None:
         nonlocal aside, links, articles
-        for tag, off in stack[i:]:
+        for tag, off, main in stack[i:]:
             aside -= off
             links -= tag == "a"
-            articles -= tag in ("article", "main")
+            articles -= main
         del stack[i:]
 
     end = len(html)
@@ -164,10 +181,11 @@ def blocks_of(html: str) -> list[Block]:
                 if stack[i][0] in HOLDS:
                     break
             off = _is_aside(tag, attributes, articles > 0)
-            stack.append((tag, off))
+            main = not off and _is_article(tag, attributes)
+            stack.append((tag, off, main))
             aside += off
             links += tag == "a"
-            articles += tag in ("article", "main")
+            articles += main
         if tag not in INLINE:
             block = Block(aside > 0, articles > 0)
         elif aside and not block.parts:
@@ -177,6 +195,7 @@ def blocks_of(html: str) -> list[Block]:
     for b in blocks:
         words = unescape("".join(b.parts)).split()
         b.text, b.words = " ".join(words), len(words)
+        b.aside = b.aside or not b.in_article and RIGHTS.match(b.text) is not None
     return [b for b in blocks if b.words]
 
 

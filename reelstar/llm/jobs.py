@@ -65,8 +65,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents less the lines and sentences that an earlier document has."""
-    return passage_dedup.drop_repeated_passages(read(spark, folder, "documents"))
+    """Documents less the passages of 20 words or more that an earlier document has.
+
+    Shorter repeats are mostly stock sentences, which many unrelated texts share.
+    """
+    return passage_dedup.drop_repeated_passages(read(spark, folder, "documents"), shortest=20)
 
 
 def documents_without_repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import re
 from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.llm.repeats import later_copies
@@ -78,17 +78,31 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         F.col("start") < F.col("end"))
 
 
-def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, shortest: int = MIN_WORDS) -> DataFrame:
     """``docs`` with ``text`` less its repeated passages, and ``removed``: (start, end, first_id) of each.
 
+    Repeated passages that follow each other without a gap make up one run. Runs of under
+    ``shortest`` words stay, which spares stock sentences in texts that are otherwise their own.
+
     Offsets count characters of the original text; ``first_id`` is the first document that has the
     passage. A null text stays null. Rows that repeat both doc_id and text are treated as one and
-    lose the same passages. A column named ``removed`` is replaced.
+    lose the same passages. An empty table gives an empty one. A column named ``removed`` is replaced.
     """
-    gone = repeated_passages(docs).groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "first_id"))).alias("removed"))
+    above = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    apart = F.coalesce(F.col("start") > F.lag("end").over(above), F.lit(True)).cast("int")
+    runs = repeated_passages(docs).withColumn("apart", apart).withColumn("run", F.sum("apart").over(above)).groupBy(
+        "doc_id", "text_key", "run").agg(F.array_sort(F.collect_list(F.struct("start", "end", "first_id"))).alias("run_spans"))
+    gone = runs.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
+        F.array_sort(F.collect_list("run_spans")).alias("runs"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id"), F.xxhash64("text").alias("text_key"))
     rows = rows.join(gone, rows["doc_id"].eqNullSafe(gone["id"]) & (rows["text_key"] == gone["key"]), "left")
+
+    def n_words(run: Column) -> Column:
+        start, end = run[0]["start"], F.element_at(run, -1)["end"]
+        return F.regexp_count(F.substring(F.col("doc.text"), start + 1, end - start), F.lit(r"(?U)\w+"))
+
+    long_runs = F.flatten(F.filter("runs", lambda run: n_words(run) >= shortest))
+    rows = rows.withColumn("removed", F.when(F.size(long_runs) > 0, long_runs))
     # The kept parts lie between the end of one removed passage and the start of the next.
     ends = F.concat(F.array(F.lit(0)), F.transform("removed", lambda r: r["end"]))
     starts = F.concat(F.transform("removed", lambda r: r["start"]), F.array(F.char_length("doc.text")))

@@ -141,6 +141,19 @@ def test_short_sentences_of_a_repeated_passage_go(spark):
         assert ends[:-1] <= starts[:-1] and "".join(text[a:b] for a, b in zip(ends, starts)) == got[i]["text"]
 
 
+def test_short_runs_stay_when_long_ones_are_asked_for(spark):
+    stock, long_one, more = f"{words(70, 9)}. ", f"{words(71, 12)}. ", f"{words(72, 11)}. "
+    rows = [(1, stock + long_one + more), (2, f"{words(73, 9)}. {stock}{words(74, 9)}. {long_one}{more}{words(75, 9)}."),
+            (3, f"{words(76, 10)}. {stock}"), (4, ""), (5, None), (None, long_one + more)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = by_id(passage_dedup.drop_repeated_passages(table, shortest=20))
+    assert got[2]["text"] == f"{words(73, 9)}. {stock}{words(74, 9)}. {words(75, 9)}."
+    assert len(got[2]["removed"]) == 2 and {r["first_id"] for r in got[2]["removed"]} == {1}
+    assert got[None]["text"] == "" and got[5]["text"] is None
+    assert all(got[i]["text"] == text and not got[i]["removed"] for i, text in rows if i in (1, 3, 4, 5))
+    assert passage_dedup.drop_repeated_passages(table.limit(0)).count() == 0
+
+
 def test_every_repeated_run_of_two_lines_goes(spark):
     r, rows, want = random.Random(6), [], {}
     for i in range(0, 80, 2):

@@ -167,6 +167,43 @@ def test_every_repeated_run_of_two_lines_goes(spark):
     assert {i: (x["text"], [tuple(y) for y in x["removed"]]) for i, x in got.items()} == want
 
 
+def test_an_inserted_line_moves_only_nearby_boundaries(spark):
+    lines = [words(20_000 + i, 5) for i in range(400)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(lines[:200] + ["an inserted line"] + lines[200:]))]
+    found = chunk_dedup.content_chunks(spark.createDataFrame(rows, "doc_id long, text string")).filter("size(pairs) > 1")
+    spans = {i: {(r["start"], r["end"]) for r in found.filter(f"doc_id = {i}").collect()} for i in (1, 2)}
+    moved = {(a - (a > 200), b - (b > 200)) for a, b in spans[2]}
+    changed = spans[1] ^ moved
+    assert len(spans[1]) > 40 and len(changed) <= 4
+    assert all(a <= 202 and b >= 198 for a, b in changed)
+
+
+@pytest.mark.parametrize("digest_bytes", [16, 1])
+def test_repeated_runs_match_brute_force(spark, monkeypatch, digest_bytes):
+    """With one-byte digests, which collide all the time, nothing may go that is not repeated."""
+    monkeypatch.setattr(chunk_dedup, "DIGEST_BYTES", digest_bytes)
+    r = random.Random(8)
+    texts = ["\n".join(r.choice(["", "  ", *"abcdefghijklmnopqrst"]) for _ in range(r.randint(0, 40))) for _ in range(60)]
+    texts += [texts[3], "\n".join("ab" * 30), None, ""]
+    seen, want = {}, {}
+    for i, text in enumerate(texts):
+        filled = [(at, line) for at, line in enumerate((text or "").split("\n")) if line.strip()]
+        want[i] = set()
+        for (start, a), (end, b) in zip(filled, filled[1:]):
+            first = seen.setdefault((a, b), (i, end))
+            if first[0] != i or start > first[1]:
+                want[i] |= set(range(start, end + 1))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = chunk_dedup.drop_repeated_chunks(table).collect()
+    got = {row["doc_id"]: {k for at, n in row["removed"] for k in range(at, at + n)} for row in rows}
+    assert got == want if digest_bytes == 16 else all(got[i] <= want[i] for i in want)
+    for row in rows:
+        if (text := texts[row["doc_id"]]) is not None:
+            kept = [line for k, line in enumerate(text.split("\n")) if k not in got[row["doc_id"]]]
+            assert row["text"] == "\n".join(kept)
+    assert chunk_dedup.drop_repeated_chunks(table.limit(0)).count() == 0
+
+
 def test_longest_repeats_match_brute_force():
     r = random.Random(3)
     for turn in range(60):

@@ -24,7 +24,7 @@ from reelstar.functions.columns import (
 from reelstar.operators import graph, pivots, sketches
 from reelstar.operators.filters import Condition, ReportFilters
 from reelstar.operators.ranking import period_ordinal, with_position
-from reelstar.plans import charts, cube, features, influence, model, patterns, quality, refresh, reports, search
+from reelstar.plans import charts, cube, features, influence, model, patterns, quality, refresh, reports, search, similar
 from reelstar.plans.warehouse import (
     Warehouse,
     WarehouseBuild,
@@ -538,6 +538,11 @@ def title_search(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return search.search(spark, index, SEARCHES)
 
 
+def similar_titles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten titles most like each rated title in people and genres."""
+    return similar.similar_titles(warehouse(spark, feeds_dir))
+
+
 def person_influence(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The influence of everyone credited on a title with votes."""
     return influence.person_influence(warehouse(spark, feeds_dir))

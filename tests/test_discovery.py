@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstar import jobs
-from reelstar.plans import works
+from reelstar.plans import similar, works
 from reelstar.plans.cube import ENGAGEMENT_CUBE_SQL
 from reelstar.plans.features import RELEASE_FEATURES_SQL
 from reelstar.plans.patterns import GENRE_PEOPLE_PATTERNS_SQL
@@ -22,6 +22,12 @@ def test_equal_to_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001, places=5, close=2e-5)
 
 
+@pytest.mark.parametrize("busy_from", [similar.BUSY, 3, 0])
+def test_similar_titles_equal_all_pairs(spark, sf001, busy_from):
+    found = similar.similar_titles(jobs.warehouse(spark, sf001), busy_from=busy_from)
+    assert_same_rows(found, similar.SIMILAR_TITLES_SQL, sf001)
+
+
 def test_influence_solves_the_equations(spark, sf0001):
     wh = jobs.warehouse(spark, sf0001)
     votes = {r[0]: r[1] for r in wh.fact_title_performance.filter("numVotes > 0").select("tconst", "numVotes").collect()}

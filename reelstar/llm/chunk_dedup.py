@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reelstar.llm.repeats import later_copies
 
 BOUNDARY_BITS = 3  # both zero before one line in four
-DIGEST_BYTES = 16
+DIGEST_BYTES = 10  # enough to nominate chunks, as bytes are compared afterwards
 
 
 def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -106,7 +106,8 @@ def _with_lines(spans: DataFrame, docs: DataFrame) -> DataFrame:
     """``spans`` with the lines they hold, blank ones left out, as ``digest``."""
     wanted = spans.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
         F.collect_set(F.struct("start", "end")).alias("spans"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    # A text of a single line holds no chunk.
+    texts = docs.filter(F.trim("text").contains("\n")).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     rows = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["id"]) & (texts["text_key"] == wanted["key"]))
     rows = _once(rows, "lines", F.split("text", "\n", -1)).drop("text")
 

@@ -178,7 +178,7 @@ def test_an_inserted_line_moves_only_nearby_boundaries(spark):
     assert all(a <= 202 and b >= 198 for a, b in changed)
 
 
-@pytest.mark.parametrize("digest_bytes", [16, 1])
+@pytest.mark.parametrize("digest_bytes", [chunk_dedup.DIGEST_BYTES, 1])
 def test_repeated_runs_match_brute_force(spark, monkeypatch, digest_bytes):
     """With one-byte digests, which collide all the time, nothing may go that is not repeated."""
     monkeypatch.setattr(chunk_dedup, "DIGEST_BYTES", digest_bytes)
@@ -196,7 +196,7 @@ def test_repeated_runs_match_brute_force(spark, monkeypatch, digest_bytes):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = chunk_dedup.drop_repeated_chunks(table).collect()
     got = {row["doc_id"]: {k for at, n in row["removed"] for k in range(at, at + n)} for row in rows}
-    assert got == want if digest_bytes == 16 else all(got[i] <= want[i] for i in want)
+    assert got == want if digest_bytes > 1 else all(got[i] <= want[i] for i in want)
     for row in rows:
         if (text := texts[row["doc_id"]]) is not None:
             kept = [line for k, line in enumerate(text.split("\n")) if k not in got[row["doc_id"]]]

@@ -10,20 +10,26 @@ while a short sentence that is repeated on its own stays.
 Passages are compared by a digest of their words in lower case. The occurrence of lowest rank
 (smallest doc_id, then topmost) stays; the others are cut out of their texts, and their places in
 the original text are reported.
+
+A passage that very many documents share would bring all its copies to one task. So the most
+frequent passages are found first, and their copies are dealt out over all tasks.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, IntegralType
 
-from reelstar.llm.repeats import later_copies
+from reelstar.llm.repeats import first_places, later_copies
 
 MIN_WORDS = 8
+FREQUENT_SHARE = 0.001  # of all passages; copies of those above it are spread over the tasks
 UNIT = re.compile(r"[^\n.!?]*+(?:[.!?]++(?!\s)[^\n.!?]*+)*+(?:[.!?]++[^\S\n]*+)?+\n*+")
 WORD = re.compile(r"\w+")
 
@@ -65,16 +71,63 @@ def _passages(frames):
         yield pd.DataFrame(rows, columns=["doc_id", "text_key", "start", "end", "digest"])
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def _first_passages(id_type: DataType):
+    """Like ``_passages``, but only the first of equal passages in each batch."""
+    comparable = int if isinstance(id_type, IntegralType) else float if isinstance(id_type, FractionalType) else str
+
+    def first(frames):
+        for frame in frames:
+            least = {}
+            for doc, key, text in zip(frame["doc_id"], frame["text_key"], frame["text"]):
+                rank = (True, None, key) if doc is None else (False, comparable(doc), key)
+                for start, end, digest in passages_of(text or ""):
+                    place = (rank, start, end, doc)
+                    if digest not in least or place < least[digest]:
+                        least[digest] = place
+            rows = [(doc, rank[2], start, end, digest) for digest, (rank, start, end, doc) in least.items()]
+            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "start", "end", "digest"])
+
+    return first
+
+
+def _frequent(share: float):
+    def count(frames):
+        for frame in frames:
+            counts = Counter(digest for text in frame["text"] for _, _, digest in passages_of(text or ""))
+            least = counts.total() * share / 2
+            yield pd.DataFrame([(digest, n) for digest, n in counts.items() if n >= least], columns=["digest", "n"])
+
+    return count
+
+
+def frequent_passages(texts: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
+    """At most ``2 / share`` digests, among them all that make up ``share`` of the passages or more.
+
+    A batch of texts reports the digests that make up half of ``share`` in it, at most ``2 / share``.
+    What it leaves out of any one digest is under half of ``share``. So a digest with ``share`` of all
+    passages is reported for over half of ``share`` of them, which at most ``2 / share`` digests can be.
+    """
+    counts = texts.select("text").mapInPandas(_frequent(share), "digest binary, n long")
+    return counts.groupBy("digest").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "digest").limit(
+        int(2 / share)).select("digest")
+
+
+def repeated_passages(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """Later occurrences of repeated passages, none overlapping: ``doc_id, text_key, start, end, first_id``."""
+    id_type = docs.schema["doc_id"].dataType
     # Ids travel as text: pandas would turn a whole-number column with nulls into floats.
     texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    passages = texts.mapInPandas(_passages, "doc_id string, text_key long, start int, end int, digest binary").withColumn(
-        "doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+
+    def passages(found) -> DataFrame:
+        rows = texts.mapInPandas(found, "doc_id string, text_key long, start int, end int, digest binary")
+        return rows.withColumn("doc_id", F.col("doc_id").cast(id_type))
+
+    frequent = F.broadcast(frequent_passages(texts, frequent_share))
+    known = first_places(passages(_first_passages(id_type)).join(frequent, "digest", "left_semi"))
     # Of passages that overlap, the later one is reported from where the earlier ones end.
     above = Window.partitionBy("doc_id", "text_key").orderBy("start", F.desc("end"), "first_id").rowsBetween(
         Window.unboundedPreceding, -1)
-    return later_copies(passages).withColumn("start", F.greatest("start", F.max("end").over(above))).filter(
+    return later_copies(passages(_passages), known).withColumn("start", F.greatest("start", F.max("end").over(above))).filter(
         F.col("start") < F.col("end"))
 
 

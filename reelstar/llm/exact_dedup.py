@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from reelstar.llm.words import mix
 from reelstar.session import checkpoint_folder
@@ -119,14 +120,14 @@ def exact_duplicates(history: DataFrame, incoming: DataFrame) -> DataFrame:
     # Ids travel as text: pandas would turn a whole-number column with nulls into floats.
     schema = "digest binary, keep_id string, keep_row long, copies long"
     return known.groupBy(bucket.alias("bucket")).cogroup(new.groupBy(bucket.alias("bucket"))).applyInPandas(
-        _look_up, schema).withColumn("keep_id", F.col("keep_id").cast("long"))
+        _look_up, schema).withColumn("keep_id", F.col("keep_id").cast(history.schema["doc_id"].dataType))
 
 
 def digests_of(docs: DataFrame) -> DataFrame:
     """``doc_id, row, digest`` of every row, written once so that row numbers stay fixed."""
     checkpoint_folder(docs.sparkSession)
     return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"),
+        "doc_id", F.monotonically_increasing_id().alias("row"),
         F.unhex(F.sha2(normalised(F.col("text")).cast("binary"), 256)).alias("digest")).checkpoint()
 
 
@@ -134,14 +135,20 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: which copy of its text stays, and how many copies there are.
 
     Texts are equal when they agree after every run of ASCII white space is one space;
-    null is the empty text. Documents are taken to arrive in the order of their ids:
-    the lower half of the id range is the history, the rest is looked up in it. Of
+    null is the empty text. Ids may be numbers or text. Documents are taken to arrive in
+    the order of their ids: the lower half of the id range is the history, the rest is
+    looked up in it. A range of text ids has no middle and is cut at one of them. Of
     repeated rows with one doc_id, one is kept. Returns ``doc_id, keep_id, group_size,
     kept, text_sha256``; an empty table gives no rows.
     """
     rows = digests_of(docs)
-    half = rows.agg(((F.min("doc_id") + F.max("doc_id")) / 2).alias("half")).first()["half"]
-    older = F.coalesce(F.col("doc_id") <= F.lit(half).cast("double"), F.lit(False))
+    id_type = rows.schema["doc_id"].dataType
+    if isinstance(id_type, NumericType):
+        middle, id_type = F.min("doc_id") / 2 + F.max("doc_id") / 2, "double"
+    else:
+        middle = F.min_by("doc_id", F.xxhash64("doc_id"))
+    half = rows.agg(middle.alias("half")).first()["half"]
+    older = F.coalesce(F.col("doc_id") <= F.lit(half).cast(id_type), F.lit(False))
     groups = exact_duplicates(rows.filter(older), rows.filter(~older))
     return rows.join(groups, "digest").select(
         "doc_id", "keep_id", F.col("copies").alias("group_size"),
@@ -153,6 +160,6 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     kept = mark_exact_duplicates(docs).filter("kept").select(
         F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest"))
     digest = F.unhex(F.sha2(normalised(F.col("text")).cast("binary"), 256))
-    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), digest.alias("digest"))
+    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), digest.alias("digest"))
     same = keyed["id"].eqNullSafe(kept["kept_id"]) & (keyed["digest"] == kept["kept_digest"])
     return keyed.join(kept, same, "left_semi").dropDuplicates(["id", "digest"]).select("doc.*")

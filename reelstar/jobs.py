@@ -24,7 +24,9 @@ from reelstar.functions.columns import (
 from reelstar.operators import graph, pivots, sketches
 from reelstar.operators.filters import Condition, ReportFilters
 from reelstar.operators.ranking import period_ordinal, with_position
-from reelstar.plans import charts, cube, features, influence, model, patterns, quality, refresh, reports, search, similar
+from reelstar.plans import (
+    by_title, charts, cube, features, influence, model, patterns, quality, refresh, reports, search, similar,
+)
 from reelstar.plans.warehouse import (
     Warehouse,
     WarehouseBuild,
@@ -523,6 +525,14 @@ def engagement_cube(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _written(spark, "engagement_cube", cube.engagement_cube(warehouse(spark, feeds_dir)))
 
 
+def warehouse_by_title(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store the title tables by title and join a profile of every rated title from them."""
+    wh, path = warehouse(spark, feeds_dir), scratch_path(spark, "warehouse_by_title")
+    name = "by_title_" + path.rpartition("/")[2].replace("-", "_")
+    by_title.write_by_title(wh, path, name, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return by_title.title_profiles(by_title.read_by_title(spark, wh, path, name))
+
+
 def release_features(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """What was known of each rated title's makers and genres before its year, written as a table."""
     return _written(spark, "release_features", features.release_features(warehouse(spark, feeds_dir)))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.functions.columns import text_eq
@@ -11,7 +13,7 @@ from reelstar.plans.reference_sql import ci, over_warehouse
 from reelstar.session import checkpoint_folder
 
 ROLES = ["director", "writer", "actor", "actress"]
-BUSY = 200  # a person with more titles of one type is compared by profiles, not title by title
+BUSY = 20  # sets of traits that more titles have are compared through the first of these titles
 
 
 def title_traits(wh) -> DataFrame:
@@ -28,58 +30,72 @@ def title_traits(wh) -> DataFrame:
         "genres", F.coalesce("genres", F.array().cast("array<string>")))
 
 
-def _by_relevance(similarity: str) -> list[Column]:
-    return [F.col(similarity).desc(), F.col("numVotes").desc_nulls_last(), F.col("other").asc()]
-
+def _with_sets(titles: DataFrame) -> DataFrame:
+    """``tconst, numVotes, size, traits``: a title's number of traits, and those that other titles may share.
 
-def _through_profiles(titles: DataFrame, busy: DataFrame, best: int) -> DataFrame:
-    """Pairs (``tconst, other``) that may be among the best and share nobody but busy people.
-
-    Such a pair's similarity follows from both titles' profiles: their busy people, genres and number
-    of traits. So profiles are compared instead of titles, and each needs only its most voted titles.
-    One more than asked for is kept, as a title may come first in its own list. A title that also shares
-    somebody else is more similar than its profile says, and is found through that person.
+    People come first, rare ones before busy ones, then genres. The order is the same for all titles.
+    """
+    credits = titles.select("kind", "tconst", F.explode("people").alias("nconst"))
+    counts = credits.groupBy("kind", "nconst").agg(F.count(F.lit(1)).alias("titles")).filter("titles > 1")
+    people = credits.join(counts, ["kind", "nconst"]).groupBy("tconst", "kind").agg(
+        F.sort_array(F.collect_set(F.struct("titles", "nconst"))).alias("shared"))
+    marked = lambda mark, names: F.transform(names, lambda name: F.concat(F.lit(mark), name))
+    return titles.join(people, ["tconst", "kind"]).select(
+        "tconst", "kind", "numVotes", (F.size("people") + F.size("genres")).alias("size"),
+        F.concat(marked("p", F.col("shared.nconst")), marked("g", F.col("genres"))).alias("traits"))
+
+
+def compared_titles(titles: DataFrame, best: int, busy_from: int) -> DataFrame:
+    """Pairs ``tconst, other, numVotes, similarity, shared_people``, each once, with the ``best`` of every title.
+
+    Titles are looked up by the sets of traits that they share, starting from single people. All titles
+    that have a set are compared with each other if there are few. Of many, a title that shares just this
+    set with another is among its best only if it comes early among those with the set: the ones with fewer
+    traits, then with more votes, are at least as similar. So these first ones suffice, and the set
+    is extended by one more trait for titles that share more. No person's titles are paired with all others.
     """
-    profile = F.struct("kind", F.sort_array("busy").alias("busy"), "genres", (F.size("people") + F.size("genres")).alias("size"))
-    members = busy.groupBy("tconst").agg(F.collect_list("nconst").alias("busy")).join(titles, "tconst").select(
-        "tconst", "numVotes", profile.alias("profile")).checkpoint()
-    first = top_n_per_group(members.withColumnRenamed("tconst", "other"), ["profile"],
-                            [F.col("numVotes").desc_nulls_last(), F.col("other").asc()], best + 1).drop("rn")
-    keys = members.select("profile").distinct().select("profile", "profile.kind", F.explode("profile.busy").alias("nconst"))
-    both = keys.join(keys.withColumnRenamed("profile", "near"), ["kind", "nconst"]).select("profile", "near").distinct()
-    shared = sum(F.size(F.array_intersect(f"profile.{c}", f"near.{c}")) for c in ("busy", "genres"))
-    ranked = both.withColumn("alike", shared / (F.col("profile.size") + F.col("near.size") - shared)).join(
-        first.withColumnRenamed("profile", "near"), "near")
-    listed = top_n_per_group(ranked, ["profile"], _by_relevance("alike"), best + 1).select("profile", "other")
-    return members.join(listed, "profile").select("tconst", "other")
+    few = max(busy_from, best + 1)  # one more than asked for, as a title may come first in its own list
+    level = _with_sets(titles.distinct()).withColumn("last", F.explode(F.sequence(F.lit(1), F.size("traits")))).withColumn(
+        "set", F.array("kind", F.get("traits", F.col("last") - 1))).filter(F.startswith(F.get("set", F.lit(1)), F.lit("p"))).drop("kind")
+    found, length = [], 1
+    while True:
+        level = level.checkpoint()
+        if level.isEmpty():
+            return reduce(DataFrame.unionByName, found or [_pairs(level, level.withColumn("rn", F.lit(0)), few, length)])
+        first = top_n_per_group(level, ["set"], [F.col("size"), F.col("numVotes").desc_nulls_last(), F.col("tconst")], few + 1)
+        first = first.drop("last").checkpoint()
+        found.append(_pairs(level, first, few, length))
+        many = first.filter(F.col("rn") > few).select("set")
+        level = level.filter(F.col("last") < F.size("traits")).join(many, "set", "left_semi").withColumn(
+            "last", F.explode(F.sequence(F.col("last") + 1, F.size("traits")))).withColumn(
+            "set", F.array_append("set", F.get("traits", F.col("last") - 1)))
+        length += 1
+
+
+def _pairs(level: DataFrame, first: DataFrame, few: int, length: int) -> DataFrame:
+    """Titles with the first ones of each of their sets, where no shorter or longer set yields the pair."""
+    many = F.max("rn").over(Window.partitionBy("set")) > few
+    others = first.select("set", many.alias("many"), F.col("tconst").alias("other"), "numVotes",
+                          F.col("size").alias("other_size"), F.col("traits").alias("other_traits"))
+    shared = F.size("both")
+    return level.drop("numVotes").join(others, "set").filter("tconst != other").withColumn(
+        "both", F.array_intersect("traits", "other_traits")).filter(
+        (F.slice("both", 1, length) == F.slice("set", 2, length)) & (~F.col("many") | (shared == length))).select(
+        "tconst", "other", "numVotes", (shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"),
+        F.size(F.filter("both", lambda trait: F.startswith(trait, F.lit("p")))).cast("long").alias("shared_people"))
 
 
 def similar_titles(wh, best: int = 10, busy_from: int = BUSY) -> DataFrame:
     """The ``best`` titles most like each rated title, by shared people and genres over all of both.
 
     Compared are titles of one type that share a director, writer or performer. Ties go to the title
-    with more votes. Work grows with the number of credits: the pairs of titles that share a person
-    are listed only for people with up to ``busy_from`` titles of the type. Results do not depend on it.
+    with more votes. Work grows with the number of credits; results do not depend on ``busy_from``.
     """
     checkpoint_folder(wh.fact_title_performance.sparkSession)
-    titles = title_traits(wh).checkpoint()
-    credits = titles.select("kind", "tconst", F.explode("people").alias("nconst"))
-    counts = credits.groupBy("kind", "nconst").agg(F.count(F.lit(1)).alias("titles")).filter("titles > 1")
-    counted = credits.join(counts, ["kind", "nconst"])
-    few = counted.filter(F.col("titles") <= busy_from).select("kind", "nconst", "tconst")
-    pairs = few.join(few.withColumnRenamed("tconst", "other"), ["kind", "nconst"]).select("tconst", "other").unionByName(
-        _through_profiles(titles, counted.filter(F.col("titles") > busy_from).select("tconst", "nconst"), best))
-    pairs = pairs.filter("tconst != other").distinct()
-
-    own = titles.select("tconst", F.col("people").alias("own_people"), F.col("genres").alias("own_genres"))
-    others = titles.select(F.col("tconst").alias("other"), "numVotes", "people", "genres")
-    people = F.size(F.array_intersect("own_people", "people"))
-    shared = people + F.size(F.array_intersect("own_genres", "genres"))
-    every = sum(F.size(c) for c in ("own_people", "own_genres", "people", "genres")) - shared
-    compared = pairs.join(own, "tconst").join(others, "other").select(
-        "tconst", "other", "numVotes", (shared / every).alias("similarity"), people.cast("long").alias("shared_people"))
+    compared = compared_titles(title_traits(wh).checkpoint(), best, busy_from)
     names = wh.dim_title.select(F.col("tconst").alias("other"), F.col("primaryTitle").alias("similar_title"))
-    return top_n_per_group(compared, ["tconst"], _by_relevance("similarity"), best).join(names, "other").select(
+    order = [F.col("similarity").desc(), F.col("numVotes").desc_nulls_last(), F.col("other").asc()]
+    return top_n_per_group(compared, ["tconst"], order, best).join(names, "other").select(
         "tconst", F.col("other").alias("similar_tconst"), "similar_title", "similarity", "shared_people", "rn")
 
 

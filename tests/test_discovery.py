@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstar import jobs
-from reelstar.plans import similar, works
+from reelstar.plans import influence, similar, works
 from reelstar.plans.cube import ENGAGEMENT_CUBE_SQL
 from reelstar.plans.features import RELEASE_FEATURES_SQL
 from reelstar.plans.patterns import GENRE_PEOPLE_PATTERNS_SQL
@@ -45,6 +45,12 @@ def test_influence_solves_the_equations(spark, sf0001):
     assert max(abs(found[p] / exact[i] - 1) for p, i in who.items()) < 1e-3
 
 
+def test_influence_is_the_same_however_many_people_count_as_busy(spark, sf0001):
+    wh = jobs.warehouse(spark, sf0001)
+    none, most = ({r["nconst"]: r["influence"] for r in influence.person_influence(wh, busy=b).collect()} for b in (1, 10 ** 9))
+    assert none.keys() == most.keys() and max(abs(none[p] / most[p] - 1) for p in none) < 1e-9
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -53,6 +53,14 @@ def test_distances(spark):
     assert hop_distances(df, "nobody").count() == 0
 
 
+def test_distances_along_a_chain_with_repeated_credits(spark):
+    # Invented: each title joins two neighbours, and the first title credits everyone of even number again.
+    chain = [(f"t{i}", f"p{i + k}") for i in range(7) for k in (0, 1)]
+    for credits in (chain, chain * 2, chain + [("t0", f"p{i}") for i in (4, 6)]):
+        found = hop_distances(spark.createDataFrame(credits, "tconst string, nconst string"), "p1").collect()
+        assert {r["nconst"]: r["distance"] for r in found} == bfs(brute(credits), "p1") and len(found) == 8
+
+
 def test_components_on_feeds(spark, sf0001):
     from reelstar import jobs
 

@@ -23,6 +23,7 @@ from reelstar.functions.columns import (
 )
 from reelstar.operators import graph, pivots, sketches
 from reelstar.operators.filters import Condition, ReportFilters
+from reelstar.operators.keys import spread
 from reelstar.operators.ranking import period_ordinal, with_position
 from reelstar.plans import (
     by_title, charts, cube, features, influence, model, patterns, quality, refresh, reports, search, similar,
@@ -637,7 +638,7 @@ def streaming_genre_votes(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def approx_people_per_genre(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Approximate distinct people credited per genre (small counts exact)."""
     wh = warehouse(spark, feeds_dir)
-    pairs = wh.bridge_title_person.select("tconst", "nconst").join(wh.title_genres, "tconst")
+    pairs = wh.bridge_title_person.select("tconst", "nconst").join(spread(wh.title_genres, "tconst"), "tconst")
     est = sketches.approx_distinct_per_group(pairs, "genreName", "nconst")
     return est.select("genreName", F.col("approx_distinct").alias("approx_people"))
 

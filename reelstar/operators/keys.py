@@ -36,6 +36,14 @@ def dense_keys(values: DataFrame, value_col: str, key_col: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal ``df`` out by key over all shuffle partitions, to keep tasks that join it by this key small.
+
+    Adaptive execution would otherwise merge the partitions of such joins into a few large tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def semi_join(df: DataFrame, keys: DataFrame, on: str | list[str] | Column) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``keys`` (never collects the key set)."""
     return df.join(keys, on, "left_semi")

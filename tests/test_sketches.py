@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from reelstar import jobs
+from reelstar.operators.keys import spread
 
 
 def test_people_per_genre(spark, sf001):
@@ -51,3 +54,11 @@ def test_top_credited(spark, sf001):
     for p, c in counts.items():
         if c > twentieth + 0.002 * total:
             assert p in listed
+
+
+def test_spread_keeps_the_tasks_of_a_join_small(spark):
+    credits = spark.range(1000).selectExpr("cast(id as string) as tconst").repartition("tconst").distinct()
+    titles = spark.range(1000).selectExpr("cast(id as string) as tconst", "'x' as genre").hint("merge")
+    merged, kept = credits.join(titles, "tconst"), credits.join(spread(titles, "tconst").hint("merge"), "tconst")
+    tasks = [df.select(F.spark_partition_id()).distinct().count() for df in (merged, kept)]
+    assert tasks[1] == int(spark.conf.get("spark.sql.shuffle.partitions")) > tasks[0] and kept.count() == 1000

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
+from reelstar.operators import graph
 from reelstar.operators.graph import connected_components, hop_distances
 
 # Invented credits: two components, a chain, a hub and a person on two titles.
@@ -61,6 +62,25 @@ def test_distances_along_a_chain_with_repeated_credits(spark):
         assert {r["nconst"]: r["distance"] for r in found} == bfs(brute(credits), "p1") and len(found) == 8
 
 
+def test_components_of_chains_and_of_people_without_links(spark):
+    # Invented: two long chains of titles with two people each, one against the order of keys, and people on their own.
+    chains = [(f"{c}{i}", f"{c}{(i + k) if c == 'a' else 60 - i - k:02}") for c in "ab" for i in range(40) for k in (0, 1)]
+    credits = chains + [("alone", "z1"), ("twice", "z2"), ("again", "z2")]
+    got = {r["nconst"]: r["component"] for r in connected_components(
+        spark.createDataFrame(credits, "tconst string, nconst string")).collect()}
+    adj = brute(credits)
+    assert got == {p: min(bfs(adj, p)) for p in adj}
+
+
+def test_components_are_propagated_between_groups_only(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(graph, "_propagated", lambda links, plain=graph._propagated: seen.append(links.count()) or plain(links))
+    # Invented: 30 titles that all credit the same three people and one of their own.
+    credits = [(f"t{i}", p) for i in range(30) for p in ("a", "b", "c", f"d{i}")]
+    got = connected_components(spark.createDataFrame(credits, "tconst string, nconst string")).collect()
+    assert len(got) == 33 and {r["component"] for r in got} == {"a"} and seen == [0]
+
+
 def test_components_on_feeds(spark, sf0001):
     from reelstar import jobs
 

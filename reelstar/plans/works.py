@@ -31,17 +31,18 @@ def matching_titles(title_basics: DataFrame, title_crew: DataFrame) -> DataFrame
     titles = _comparable_titles(title_basics)
     directors = build_crew_credits(title_crew, titles).filter("category = 'director'").select("tconst", "nconst")
     length = F.length("name")
-    rows = titles.withColumn("length", length).withColumn("edits", F.floor(length / CHARS_PER_EDIT).cast("int"))
+    rows = titles.withColumn("length", length).withColumn("edits", F.floor(length / CHARS_PER_EDIT).cast("int")).join(
+        directors, "tconst")
     whole = F.array(F.concat(F.lit("="), "name"))
     parts = F.transform(F.sequence(F.lit(0), F.col("edits")), lambda i: F.substring(
         F.col("name"), F.floor(i * F.col("length") / (F.col("edits") + 1)).cast("int") + 1, F.lit(GRAM)))
     grams = F.transform(F.sequence(F.lit(1), F.greatest(F.col("length") - GRAM + 1, F.lit(1))), lambda i: F.substring(
         F.col("name"), i, F.lit(GRAM)))
-    longer = rows.withColumn("key", F.explode(F.when(F.col("edits") == 0, whole).otherwise(F.array_distinct(parts))))
-    shorter = rows.withColumn("key", F.explode(F.array_distinct(F.concat(whole, grams))))
     years = F.explode(F.array(*(F.col("startYear") + d for d in (-1, 0, 1))))
-    longer = longer.join(directors, "tconst")
-    shorter = shorter.withColumn("startYear", years).join(directors, "tconst").select(
+    # A name has few parts and many beginnings of five letters, so the parts are what is repeated for each year.
+    longer = rows.withColumn("key", F.explode(F.when(F.col("edits") == 0, whole).otherwise(F.array_distinct(parts)))).withColumn(
+        "startYear", years)
+    shorter = rows.withColumn("key", F.explode(F.array_distinct(F.concat(whole, grams)))).select(
         "titleType", "nconst", "startYear", "key", *(F.col(c).alias(f"other_{c}") for c in ("tconst", "name", "length")))
     pairs = longer.join(shorter, ["titleType", "nconst", "startYear", "key"])
     near = (F.col("tconst") != F.col("other_tconst")) & F.col("other_length").between(

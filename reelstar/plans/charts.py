@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.columns import list_tokens, mean_rating, present, text_eq
+from reelstar.operators.keys import spread
 from reelstar.operators.ranking import top_n_per_group
+from reelstar.session import checkpoint_folder
 
 PRIOR_VOTES = 100
 
@@ -55,18 +57,24 @@ def series_rating_trend(wh) -> DataFrame:
 
 def director_performer_partnerships(wh, min_titles: int = 2) -> DataFrame:
     """Directors and performers who share rated titles, and how the director's other titles rate."""
-    rated = wh.fact_title_performance.filter("averageRating is not null").select("tconst", "averageRating")
-    credits = wh.bridge_title_person
-    directors = credits.filter(text_eq("category", "director")).select(
-        "tconst", F.col("nconst").alias("director_id")).distinct().join(rated, "tconst")
-    performers = credits.filter(text_eq("category", "actor") | text_eq("category", "actress")).select(
-        "tconst", F.col("nconst").alias("performer_id")).distinct()
-    totals = directors.groupBy("director_id").agg(
-        F.count(F.lit(1)).alias("titles"), F.sum("averageRating").alias("ratings"))
-    joint = directors.join(performers, "tconst").filter("director_id != performer_id").groupBy(
-        "director_id", "performer_id").agg(
+    rated = spread(wh.fact_title_performance.filter("averageRating is not null").select("tconst", "averageRating"), "tconst")
+    checkpoint_folder(rated.sparkSession)
+    directs = text_eq("category", "director")
+    performs = text_eq("category", "actor") | text_eq("category", "actress")
+    people = lambda role: F.collect_set(F.when(role, F.col("nconst")))
+    casts = wh.bridge_title_person.filter(directs | performs).groupBy("tconst").agg(
+        people(directs).alias("directors"), people(performs).alias("performers"))
+    # Next to its performers each title has an empty one, whose row adds up all titles of the director.
+    nobody = F.array(F.lit(None).cast("string"))
+    together = casts.join(rated, "tconst").select("averageRating", "performers", F.explode("directors").alias("director_id")).select(
+        "averageRating", "director_id", F.explode(F.concat("performers", nobody)).alias("performer_id"))
+    sums = together.filter(~F.col("director_id").eqNullSafe(F.col("performer_id"))).groupBy("director_id", "performer_id").agg(
         F.count(F.lit(1)).alias("joint_titles"), F.sum("averageRating").alias("joint_ratings"),
-        mean_rating("averageRating").alias("avg_rating")).filter(F.col("joint_titles") >= min_titles)
+        mean_rating("averageRating").alias("avg_rating")).filter(
+        F.col("performer_id").isNull() | (F.col("joint_titles") >= min_titles)).checkpoint()
+    joint = sums.filter("performer_id is not null")
+    totals = sums.filter("performer_id is null").select(
+        "director_id", F.col("joint_titles").alias("titles"), F.col("joint_ratings").alias("ratings"))
     others = F.col("titles") - F.col("joint_titles")
     other_mean = F.when(others > 0, (F.col("ratings") - F.col("joint_ratings")) / others)
     pairs = joint.join(totals, "director_id").withColumn("other_avg_rating", F.round(other_mean, 5).cast("double"))

@@ -8,7 +8,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.operators.keys import spread
 from reelstar.plans.reference_sql import over_warehouse
+from reelstar.session import scratch_path
 
 MIN_TITLES, MIN_SHARE = 5, 500  # at least 5 titles, and one in 500
 
@@ -20,11 +22,18 @@ def genre_people_patterns(wh) -> DataFrame:
     """
     items = wh.title_genres.select("tconst", F.col("genreName").alias("item")).unionByName(
         wh.bridge_title_person.select("tconst", F.col("nconst").alias("item")))
-    baskets = items.groupBy("tconst").agg(F.collect_set("item").alias("items")).checkpoint()
-    total = baskets.count()
+    path = scratch_path(items.sparkSession, "title_items")
+    items.write.parquet(path)
+    items = items.sparkSession.read.schema(items.schema).parquet(path)
+    total = items.select("tconst").distinct().count()
     least = max(MIN_TITLES, ceil(total / MIN_SHARE))
+    # Only items on enough titles can be in a set. As a title has few items, there are few thousand of these at most.
+    common = items.groupBy("item").count().filter(F.col("count") >= least).select("item")
+    baskets = spread(items.join(F.broadcast(common), "item"), "tconst").groupBy("tconst").agg(
+        F.collect_set("item").alias("items")).select("items").checkpoint()
     # Half a title less keeps the share from being rounded above the least number.
-    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(total, 1))).fit(baskets).freqItemsets
+    support = min(1.0, (least - 0.5) / max(baskets.count(), 1))
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets.filter(F.col("freq") >= least)
     sets = found.select(F.sort_array("items").alias("items"), F.col("freq").alias("titles")).filter("size(items) <= 3").checkpoint()
     shares = sets.filter("size(items) = 1").select(F.col("items")[0].alias("item"), (F.col("titles") / total).alias("share"))
     several = sets.filter("size(items) > 1")

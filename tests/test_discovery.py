@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelstar import jobs
-from reelstar.plans import influence, similar, works
+from reelstar.plans import influence, patterns, similar, works
 from reelstar.plans.cube import ENGAGEMENT_CUBE_SQL
 from reelstar.plans.features import RELEASE_FEATURES_SQL
 from reelstar.plans.patterns import GENRE_PEOPLE_PATTERNS_SQL
@@ -91,3 +93,12 @@ def test_search_index_is_reused_and_may_be_empty(spark, scratch):
     assert found("lait", "none") == [("lait", "tt1")]
     write_index(titles.limit(0), f"{scratch}/b")
     assert search(spark, f"{scratch}/b", ["cafe"]).count() == 0
+
+
+def test_patterns_need_five_titles(spark):
+    frame = lambda rows, columns: spark.createDataFrame(rows, columns)
+    # Invented: four titles with the same genre and person, then a fifth.
+    for titles, found in ((4, 0), (5, 1)):
+        wh = SimpleNamespace(title_genres=frame([(f"t{i}", "Drama") for i in range(titles)], "tconst string, genreName string"),
+                             bridge_title_person=frame([(f"t{i}", "nm1") for i in range(titles)], "tconst string, nconst string"))
+        assert patterns.genre_people_patterns(wh).count() == found

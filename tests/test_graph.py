@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
+import pytest
+
+from reelstar.operators import graph
 from reelstar.operators import graph
 from reelstar.operators.graph import connected_components, hop_distances
 
@@ -98,3 +101,24 @@ def test_components_on_feeds(spark, sf0001):
     assert got == comp
     dist = {r["nconst"]: r["distance"] for r in jobs.degrees_from_host(spark, sf0001).collect()}
     assert dist == bfs(adj, jobs.TALK_SHOW_HOST)
+
+
+@pytest.mark.parametrize("few", [100_000, 0])
+def test_few_links_are_followed_in_one_partition(spark, monkeypatch, few):
+    follow, partitions = graph._propagated, []
+
+    def followed(edges):
+        partitions.append(edges.rdd.getNumPartitions())
+        return follow(edges)
+
+    monkeypatch.setattr(graph, "FEW_LINKS", few)
+    monkeypatch.setattr(graph, "_propagated", followed)
+    credits = [(f"t{i:02}", f"n{j:02}") for i in range(12) if i != 8 for j in (i, i + 1)]
+    df = spark.createDataFrame(credits, "tconst string, nconst string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["nconst"]: r["component"] for r in connected_components(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got == {f"n{j:02}": "n00" if j <= 8 else "n09" for j in range(13)}
+    assert (partitions == [1]) == (few > 0)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pandas as pd
 import pytest
+from pyspark.sql.types import LongType
 
 from reelstar.llm import passage_dedup
 
@@ -51,3 +53,19 @@ def test_frequent_passages_are_found_whatever_the_batches(spark):
         digests = {bytes(x["digest"]) for x in found.collect()}
         assert len(digests) <= 10 and passage_dedup.passages_of(common)[0][2] in digests
     assert passage_dedup.frequent_passages(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_first_places_are_reported_for_frequent_passages_only():
+    common = "this notice stands at the end of every text here."
+    texts = [f"text number {i} has words of its own and {i * 7} more. {common}" for i in (12, 9)]
+    frame = pd.DataFrame({"doc_id": ["12", "9"], "text_key": [1, 2], "text": texts})
+    digest = passage_dedup.passages_of(common)[0][2]
+    found = pd.concat(passage_dedup._first_passages(frozenset({digest}), LongType())([frame]))
+    assert found.values.tolist() == [["9", 2, texts[1].index("this"), len(texts[1]), digest]]
+
+
+def test_offsets_count_characters_of_the_text_before_lower_case():
+    notice = "This notice stands at the end of every text."
+    text = f"\u0130\u0130\u0130! {notice}"  # each of the first letters becomes two in lower case
+    whole = {(start, end): digest for start, end, digest in passage_dedup.passages_of(text)}
+    assert whole[text.index("This"), len(text)] == passage_dedup.passages_of(notice.upper())[0][2]
